@@ -290,6 +290,7 @@ def weighted_coreset(
     by: Sequence[str] = (),
     dim: int = DEFAULT_DIM,
     kernel_bucket_points: int = KERNEL_BUCKET_POINTS,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Round one of the distributed solver.
 
@@ -298,7 +299,8 @@ def weighted_coreset(
     point_id, then every point is assigned to its nearest pick (ties to the
     earlier pick) and a pick's weight is the number of points assigned to it.
     Output columns: ``by`` columns, ``bucket``, ``center_index``, ``point_id``,
-    ``coords``, ``weight``.
+    ``coords``, ``weight``.  With ``weight_col`` a pick's weight is the total
+    weight of its points instead of their number.
 
     One aggregate first counts the points per bucket.  When every bucket has
     at most ``kernel_bucket_points`` points, each bucket is traversed in one
@@ -308,7 +310,8 @@ def weighted_coreset(
     if size < 1 or num_buckets < 1:
         raise ValueError("size and num_buckets must be at least 1")
     bucket = F.pmod(F.col("point_id"), F.lit(num_buckets)).cast("int")
-    base = points.select(*by, "point_id", "coords", bucket.alias("bucket"))
+    w = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
+    base = points.select(*by, "point_id", "coords", w.alias("_w"), bucket.alias("bucket"))
     largest = base.groupBy(*by, "bucket").count().agg(F.max("count")).first()[0]
     if largest is not None and largest <= kernel_bucket_points:
         return _coreset_by_kernel(base, size, list(by))
@@ -321,12 +324,13 @@ def _coreset_by_kernel(base: DataFrame, size: int, by: list[str]) -> DataFrame:
     cloudpickle.register_pickle_by_value(kernels)
     schema = T.StructType([base.schema[c] for c in by] + CORESET_FIELDS)
     traverse = kernels.farthest_first
+    base = base.select(*by, "bucket", "point_id", "coords", "_w")
 
     def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("point_id", kind="stable").reset_index(drop=True)
         coords = np.stack([np.asarray(c, dtype=np.float64) for c in pdf["coords"]])
         picks, _, owner = traverse(coords, size)
-        weights = np.bincount(owner, minlength=len(picks))
+        weights = np.bincount(owner, weights=pdf["_w"].to_numpy(np.float64), minlength=len(picks))
         out = {c: [pdf[c].iloc[0]] * len(picks) for c in by}
         out.update(
             bucket=[int(pdf["bucket"].iloc[0])] * len(picks),
@@ -343,15 +347,15 @@ def _coreset_by_kernel(base: DataFrame, size: int, by: list[str]) -> DataFrame:
 def _coreset_by_loop(base: DataFrame, size: int, by: list[str], dim: int) -> DataFrame:
     spark = base.sparkSession
     pts = base.select(
-        group_key([*by, "bucket"]).alias("_g"), *by, "bucket", "point_id", "coords"
+        group_key([*by, "bucket"]).alias("_g"), *by, "bucket", "point_id", "coords", "_w"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         picks = _farthest_first_loop(pts.select("_g", "point_id", "coords"), size, dim)
         table = _picks_table(spark, {g: [c for _, c, _ in ps] for g, ps in picks.items()})
         assigned = pts.join(F.broadcast(table), "_g").select(
-            "_g", _nearest_pick("coords", "_picks", dim)["i"].alias("center_index")
+            "_g", "_w", _nearest_pick("coords", "_picks", dim)["i"].alias("center_index")
         )
-        weights = assigned.groupBy("_g", "center_index").agg(F.count(F.lit(1)).alias("weight")).collect()
+        weights = assigned.groupBy("_g", "center_index").agg(F.sum("_w").alias("weight")).collect()
         keys = pts.select("_g", *by, "bucket").dropDuplicates(["_g"]).collect()
     finally:
         pts.unpersist()
