@@ -11,9 +11,7 @@ latest last date and the number of days it arrived on.  So
 - a run that stopped part way resumes at the first unapplied day, because
   only days with an applied marker are skipped;
 - pending days are merged in one job, each into its own folder, which is the
-  same as merging them one after another in date order.  The write is
-  rebalanced on the day, so each day folder gets few files and a day holding
-  a large share of the rows is still split between tasks.
+  same as merging them one after another in date order.
 """
 
 from __future__ import annotations
@@ -63,8 +61,7 @@ def merge_daily_batches(
         .agg(F.min("invoice_date").alias("first_invoice_date"), F.max("invoice_date").alias("last_invoice_date"))
     )
     (
-        deltas.hint("rebalance", "day")
-        .write.mode("overwrite")
+        deltas.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(os.path.join(table_dir, "pairs"))
