@@ -71,27 +71,33 @@ def distance_to_site(coords, site: Sequence[float]) -> Column:
 def nearest_center(coords, centers: Sequence[tuple[int, Sequence[float]]]) -> Column:
     """Struct ``(distance, center_index)`` of the nearest of a few fixed centers.
 
-    Ties in distance go to the lower ``center_index`` because structs compare
-    field by field.  ``centers`` are ``(center_index, coords)`` pairs already
-    collected from a table of checked size.  NULL when there are no centers.
+    Ties in distance go to the lower ``center_index``.  ``centers`` are
+    ``(center_index, coords)`` pairs already collected from a table of checked
+    size.  Up to ``UNROLL_CENTERS`` centers, the distances are written out as
+    an array of doubles whose minimum and first position give the answer,
+    which keeps the generated code small enough for whole-stage code
+    generation; larger lists use a higher-order function over a literal array.  NULL when there
+    are no centers.
     """
     coords = _col(coords)
     if not centers:
         return F.lit(None).cast("struct<distance:double,center_index:int>")
+    centers = sorted(centers)
+    if len(centers) == 1:
+        i, c = centers[0]
+        return F.struct(distance_to_site(coords, c).alias("distance"), F.lit(int(i)).alias("center_index"))
     if len(centers) <= UNROLL_CENTERS:
-        cands = [
-            F.struct(distance_to_site(coords, c).alias("distance"), F.lit(int(i)).alias("center_index"))
-            for i, c in centers
-        ]
-        return cands[0] if len(cands) == 1 else F.least(*cands)
+        dists = F.array(*[distance_to_site(coords, c) for _, c in centers])
+        return _first_minimum(dists, [i for i, _ in centers])
     dim = len(centers[0][1])
-    lit_centers = F.array(
-        *[F.struct(F.lit(int(i)).alias("center_index"), literal_point(c).alias("coords")) for i, c in centers]
-    )
-    dists = F.transform(
-        lit_centers,
-        lambda c: F.struct(
-            euclidean_distance(coords, c["coords"], dim).alias("distance"), c["center_index"].alias("center_index")
-        ),
-    )
-    return F.array_min(dists)
+    lit_centers = F.array(*[literal_point(c) for _, c in centers])
+    dists = F.transform(lit_centers, lambda c: euclidean_distance(coords, c, dim))
+    return _first_minimum(dists, [i for i, _ in centers])
+
+
+def _first_minimum(dists: Column, index: list[int]) -> Column:
+    """Struct of the least array element and the index label of its first position."""
+    least = F.array_min(dists)
+    pos = F.array_position(dists, least)
+    labels = F.array(*[F.lit(int(i)) for i in index])
+    return F.struct(least.alias("distance"), F.element_at(labels, pos.cast("int")).alias("center_index"))

@@ -152,15 +152,27 @@ def approx_kcenter_objective(
     return assigned.agg(F.percentile_approx("distance", q, accuracy).alias("est_objective"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the session's default parallelism before heavy per-row work.
+
+    Large inputs already have many partitions and pass through unchanged.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def nearest_in_sets(points: DataFrame, center_sets: dict[str, list]) -> DataFrame:
     """``(set_id, point_id, center_index, distance)``: nearest center per set."""
-    per_set = F.array(
-        *[
-            F.struct(F.lit(s).alias("set_id"), nearest_center("coords", cs).alias("near"))
-            for s, cs in center_sets.items()
-        ]
+    points = spread(points.select("point_id", "coords"))
+    names = list(center_sets)
+    per_set = points.select(
+        "point_id",
+        *[nearest_center("coords", center_sets[s]).alias(f"_n{i}") for i, s in enumerate(names)],
+    )
+    stacked = F.array(
+        *[F.struct(F.lit(s).alias("set_id"), F.col(f"_n{i}").alias("near")) for i, s in enumerate(names)]
     )
-    return points.select("point_id", F.explode(per_set).alias("s")).select(
+    return per_set.select("point_id", F.explode(stacked).alias("s")).select(
         F.col("s.set_id").alias("set_id"),
         "point_id",
         F.col("s.near.center_index").alias("center_index"),
