@@ -213,12 +213,13 @@ def approx_purchase_counts(
 
 
 def approx_top_products(
-    tx: DataFrame, h: int = 10, country: str = ALL_COUNTRIES, rel_error: float = 0.01
+    tx: DataFrame, h: int = 10, country: str = ALL_COUNTRIES, rel_error: float = 0.05
 ) -> DataFrame:
     """``(rank, product_id, est_popularity)``: heavy hitters by sketched buyers.
 
-    The default sketch error is tight enough that products well above or below
-    the h-th popularity are ordered correctly.
+    Each product's estimate is within ``rel_error`` (five standard deviations
+    of the sketch), so products more than that above the h-th popularity are
+    always ranked in, and those far below it never are.
     """
     _check_h(h)
     est = approx_product_popularity(tx, country, rel_error)
