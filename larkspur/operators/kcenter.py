@@ -397,27 +397,28 @@ def weighted_locations(
 def _radius_pairs_by_group(left: DataFrame, right: DataFrame, dim: int) -> DataFrame:
     """Pairs of rows of one group closer than that group's radius ``_r``.
 
-    Both sides carry ``_g``, ``_r`` and ``coords``; the grid cell follows the
-    group's own radius.  Left columns keep their names plus ``coords``, right
-    columns are prefixed ``r_``.
+    Both sides carry ``_g``, ``_r`` and coordinate columns ``_c0, _c1, ...``;
+    the grid cell follows the group's own radius.  Left columns keep their
+    names, right columns are prefixed ``r``.
     """
-    def cells(df: DataFrame) -> list[Column]:
+
+    def cells() -> list[Column]:
         cell = F.col("_r") * F.lit(CELL_SLACK)
-        cx = F.floor(F.get(F.col("coords"), 0) / cell).cast("bigint")
-        cy = F.floor(F.get(F.col("coords"), 1) / cell).cast("bigint") if dim >= 2 else F.lit(0).cast("bigint")
+        cx = F.floor(F.col("_c0") / cell).cast("bigint")
+        cy = F.floor(F.col("_c1") / cell).cast("bigint") if dim >= 2 else F.lit(0).cast("bigint")
         return [cx, cy]
 
-    lx, ly = cells(left)
+    lx, ly = cells()
     l = left.select("*", lx.alias("_cx"), ly.alias("_cy"))
-    rx, ry = cells(right)
+    rx, ry = cells()
     offsets = [(dx, dy) for dx in (-1, 0, 1) for dy in ((-1, 0, 1) if dim >= 2 else (0,))]
     neighbours = F.array(*[F.struct((rx + dx).alias("_cx"), (ry + dy).alias("_cy")) for dx, dy in offsets])
     rcols = [c for c in right.columns if c not in ("_g", "_r")]
-    r = right.select("_g", *[F.col(c).alias("r_" + c) for c in rcols], F.explode(neighbours).alias("_c")).select(
-        "_g", *["r_" + c for c in rcols], "_c._cx", "_c._cy"
+    r = right.select("_g", *[F.col(c).alias("r" + c) for c in rcols], F.explode(neighbours).alias("_cell")).select(
+        "_g", *["r" + c for c in rcols], "_cell._cx", "_cell._cy"
     )
     joined = l.join(r, ["_g", "_cx", "_cy"])
-    return joined.filter(euclidean_distance("coords", "r_coords", dim) < F.col("_r")).drop("_cx", "_cy")
+    return joined.filter(_dist_cols(dim, "", "r") < F.col("_r")).drop("_cx", "_cy")
 
 
 class _Search:
@@ -433,6 +434,15 @@ class _Search:
         self.done = False
 
 
+def _group_value(values: dict[str, float]) -> Column:
+    """Per-row value of the row's group ``_g`` from a small literal map (NULL if absent)."""
+    if len(values) == 1:
+        (g, v), = values.items()
+        return F.when(F.col("_g") == F.lit(g), F.lit(float(v)))
+    lookup = F.create_map(*[x for g, v in values.items() for x in (F.lit(g), F.lit(float(v)))])
+    return F.element_at(lookup, F.col("_g"))
+
+
 def _greedy_search(
     locs: DataFrame,
     k: int,
@@ -441,14 +451,22 @@ def _greedy_search(
     dim: int,
     fixed_radius: float | None = None,
 ) -> dict[str, _Search]:
-    """Radius search with greedy covers for every group ``_g`` of cached locations.
-
-    With ``fixed_radius`` only one greedy cover per group is run at that radius.
+    """Radius search with greedy covers for every group ``_g`` of locations.
+
+    ``locs`` has ``_g, point_id, coords, weight``.  The loop table keeps each
+    location's covered flag for its group's current guess; a new pick sets
+    the flags of the locations within the cover radius (one distance per row),
+    and a new guess clears them.  Each step is one action that returns, per
+    group, the uncovered weight and the candidate with the heaviest ball over
+    the uncovered locations.  With ``fixed_radius`` only one greedy cover per
+    group is run at that radius.
     """
     spark = locs.sparkSession
     ball_f, cover_f = 1 + 2 * alpha, 3 + 4 * alpha
-    stats = locs.groupBy("_g").agg(
-        F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n"), F.min(F.struct("point_id", "coords")).alias("s")
+    cs = coord_cols(dim)
+    base = spread(locs.select("_g", "point_id", *_split_coords("coords", dim), "weight"))
+    stats = base.groupBy("_g").agg(
+        F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n"), F.min(F.struct("point_id", *cs)).alias("s")
     ).collect()
     if fixed_radius is None:
         r0 = {
@@ -462,8 +480,7 @@ def _greedy_search(
         g = r["_g"]
         if fixed_radius is None and int(r["n"]) == 1:
             st = _Search(0.0, float(r["w"]), False)
-            st.r = 0.0
-            st.picks = [dict(point_id=int(r["s"]["point_id"]), coords=list(r["s"]["coords"]),
+            st.picks = [dict(point_id=int(r["s"]["point_id"]), coords=[float(r["s"][c]) for c in cs],
                              ball_weight=float(r["w"]), uncovered_weight=0.0)]
             st.done = True
         else:
@@ -475,95 +492,101 @@ def _greedy_search(
             st.done = True
         return states
 
-    while True:
-        live = {g: st for g, st in states.items() if not st.done}
-        if not live:
-            return states
-        bounded = {g: st for g, st in live.items() if st.bound}
-        if bounded:
-            tab = spark.createDataFrame([(g, cover_f * st.r) for g, st in bounded.items()], "_g string, _r double")
-            side = locs.join(F.broadcast(tab), "_g")
-            pairs = _radius_pairs_by_group(
-                side.select("_g", "_r", "point_id", "coords"), side.select("_g", "_r", "coords", "weight"), dim
-            )
-            heaviest = {
-                r["_g"]: float(r["m"])
-                for r in pairs.groupBy("_g", "point_id")
-                .agg(F.sum("r_weight").alias("bw"))
-                .groupBy("_g")
-                .agg(F.max("bw").alias("m"))
-                .collect()
-            }
-            for g, st in bounded.items():
-                if st.total - k * heaviest.get(g, 0.0) > z:
-                    st.r *= 2
-                    st.guesses += 1
-                    _check_finite(st.r)
-                else:
-                    st.bound = False
-            continue
-        with_picks = {g: st for g, st in live.items() if st.picks}
-        uncovered = {g: st.total for g, st in live.items()}
-        if with_picks:
-            tab = _picks_table(
-                spark,
-                {g: [p["coords"] for p in st.picks] for g, st in with_picks.items()},
-                {g: {"_c": cover_f * st.r} for g, st in with_picks.items()},
-                "_c double",
-            )
-            left = (
-                locs.join(F.broadcast(tab), "_g")
-                .filter(_nearest_pick("coords", "_picks", dim)["d"] >= F.col("_c"))
-                .groupBy("_g")
-                .agg(F.sum("weight").alias("u"))
-                .collect()
+    live = [g for g, st in states.items() if not st.done]
+    table = _LoopTable(base.filter(F.col("_g").isin(live)).withColumn("_cov", F.lit(False)))
+    try:
+        while True:
+            live = [g for g, st in states.items() if not st.done]
+            if not live:
+                return states
+            bounded = {g: st for g, st in states.items() if not st.done and st.bound}
+            if bounded:
+                side = table.df.withColumn("_r", _group_value({g: cover_f * st.r for g, st in bounded.items()}))
+                side = side.filter(F.col("_r").isNotNull())
+                pairs = _radius_pairs_by_group(
+                    side.select("_g", "_r", "point_id", *cs), side.select("_g", "_r", *cs, "weight"), dim
+                )
+                heaviest = {
+                    r["_g"]: float(r["m"])
+                    for r in pairs.groupBy("_g", "point_id").agg(F.sum("rweight").alias("bw"))
+                    .groupBy("_g").agg(F.max("bw").alias("m")).collect()
+                }
+                for g, st in bounded.items():
+                    if st.total - k * heaviest.get(g, 0.0) > z:
+                        st.r *= 2
+                        st.guesses += 1
+                        _check_finite(st.r)
+                    else:
+                        st.bound = False
+                continue
+            picking = {g: st for g, st in states.items() if not st.done and len(st.picks) < k}
+            open_rows = table.df.filter(~F.col("_cov"))
+            totals = open_rows.groupBy("_g").agg(F.sum("weight").cast("double").alias("v")).select(
+                "_g", F.lit("u").alias("kind"), "v", F.lit(None).cast("bigint").alias("neg_id"),
+                *[F.lit(None).cast("double").alias(c) for c in cs],
             )
-            got = {r["_g"]: float(r["u"]) for r in left}
-            for g in with_picks:
-                uncovered[g] = got.get(g, 0.0)
-                with_picks[g].picks[-1]["uncovered_weight"] = uncovered[g]
-        need = {}
-        for g, st in live.items():
-            u = uncovered[g]
-            if u == 0 or len(st.picks) >= k:
-                if fixed_radius is not None or u <= z:
-                    st.done = True
+            result = totals
+            if picking:
+                radius = _group_value({g: ball_f * st.r for g, st in picking.items()})
+                cand = table.df.withColumn("_r", radius).filter(F.col("_r").isNotNull())
+                pts = open_rows.withColumn("_r", radius).filter(F.col("_r").isNotNull())
+                pairs = _radius_pairs_by_group(
+                    cand.select("_g", "_r", "point_id", *cs), pts.select("_g", "_r", *cs, "weight"), dim
+                )
+                best = (
+                    pairs.groupBy("_g", "point_id", *cs)
+                    .agg(F.sum("rweight").alias("bw"))
+                    .groupBy("_g")
+                    .agg(F.max(F.struct("bw", (-F.col("point_id")).alias("neg_id"), *cs)).alias("b"))
+                    .select("_g", F.lit("b").alias("kind"), F.col("b.bw").cast("double").alias("v"),
+                            "b.neg_id", *[F.col("b." + c).alias(c) for c in cs])
+                )
+                result = totals.unionByName(best)
+            rows = result.collect()
+            table.settle()
+            uncovered = {g: 0.0 for g in live}
+            best_rows = {}
+            for r in rows:
+                if r["kind"] == "u":
+                    uncovered[r["_g"]] = float(r["v"])
                 else:
-                    st.r *= 2
-                    st.guesses += 1
-                    st.picks = []
-                    _check_finite(st.r)
-                    need[g] = st
-            else:
-                need[g] = st
-        if not need:
-            continue
-        tab = _picks_table(
-            spark,
-            {g: [p["coords"] for p in st.picks] for g, st in need.items()},
-            {g: {"_r": ball_f * st.r, "_c": cover_f * st.r} for g, st in need.items()},
-            "_r double, _c double",
-        )
-        side = locs.join(F.broadcast(tab), "_g")
-        open_pts = side.filter(
-            (F.size("_picks") == 0) | (_nearest_pick("coords", "_picks", dim)["d"] >= F.col("_c"))
-        )
-        pairs = _radius_pairs_by_group(
-            side.select("_g", "_r", "point_id", "coords"), open_pts.select("_g", "_r", "coords", "weight"), dim
-        )
-        best = (
-            pairs.groupBy("_g", "point_id", "coords")
-            .agg(F.sum("r_weight").alias("bw"))
-            .groupBy("_g")
-            .agg(F.max(F.struct("bw", (-F.col("point_id")).alias("neg_id"), "coords")).alias("b"))
-            .collect()
-        )
-        for r in best:
-            b = r["b"]
-            need[r["_g"]].picks.append(
-                dict(point_id=-int(b["neg_id"]), coords=list(b["coords"]), ball_weight=float(b["bw"]),
-                     uncovered_weight=None)
+                    best_rows[r["_g"]] = r
+            new_picks: dict[str, list[float]] = {}
+            reset: list[str] = []
+            for g in live:
+                st = states[g]
+                u = uncovered[g]
+                if st.picks and st.picks[-1]["uncovered_weight"] is None:
+                    st.picks[-1]["uncovered_weight"] = u
+                if u == 0 or len(st.picks) >= k:
+                    if fixed_radius is not None or u <= z:
+                        st.done = True
+                    else:
+                        st.r *= 2
+                        st.guesses += 1
+                        st.picks = []
+                        _check_finite(st.r)
+                        reset.append(g)
+                    continue
+                b = best_rows[g]
+                site = [float(b[c]) for c in cs]
+                st.picks.append(dict(point_id=-int(b["neg_id"]), coords=site, ball_weight=float(b["v"]),
+                                     uncovered_weight=None))
+                new_picks[g] = site
+            live = [g for g, st in states.items() if not st.done]
+            if not live:
+                return states
+            covered = F.col("_cov")
+            if new_picks:
+                cover = _group_value({g: cover_f * states[g].r for g in new_picks})
+                covered = covered | F.coalesce(_dist_to_group_site(new_picks, dim) < cover, F.lit(False))
+            if reset:
+                covered = F.when(F.col("_g").isin(reset), F.lit(False)).otherwise(covered)
+            table.replace(
+                table.df.filter(F.col("_g").isin(live)).select("_g", "point_id", *cs, "weight", covered.alias("_cov"))
             )
+    finally:
+        table.close()
 
 
 def _check_finite(r: float) -> None:
