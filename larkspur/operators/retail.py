@@ -32,8 +32,12 @@ def _country_test(country: str) -> Column:
 
 
 def purchase_mask(country: str = ALL_COUNTRIES) -> Column:
-    """Rows that are purchases in ``country`` (NULL country never matches)."""
-    return (F.col("quantity") > 0) & F.coalesce(_country_test(country), F.lit(False))
+    """Rows that are purchases in ``country``.
+
+    A NULL country makes the test NULL, which filters and ``when`` treat as
+    false, so it never matches; the plain comparison is pushed to the scan.
+    """
+    return (F.col("quantity") > 0) & _country_test(country)
 
 
 def eligible_mask(country: str = ALL_COUNTRIES) -> Column:
