@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.functions.distance import euclidean_distance
+from larkspur.functions.distance import UNROLL_CENTERS, euclidean_distance, nearest_center
 from larkspur.operators import geometry, kernels
 from larkspur.session import work_dir
 
@@ -177,6 +177,27 @@ class _LoopTable:
 # ---------------------------------------------------------------- farthest-first
 
 
+def _farthest_first_one_group(base: DataFrame, picks: list, size: int, dim: int) -> None:
+    """Farthest-first for one group with few picks: each step recomputes every
+    point's nearest-pick distance from the literal pick list over one
+    persisted table, so no per-step table is written."""
+    cs = coord_cols(dim)
+    table = spread(base.select("point_id", *cs)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        while len(picks) < size:
+            near = nearest_center(F.array(*cs), [(i, c) for i, (_, c, _) in enumerate(picks)])
+            b = (
+                table.select("point_id", *cs, near["distance"].alias("_d"))
+                .agg(F.max(F.struct("_d", (-F.col("point_id")).alias("neg_id"), *cs)).alias("b"))
+                .first()["b"]
+            )
+            if b is None or b["_d"] is None or b["_d"] <= 0:
+                return
+            picks.append((-int(b["neg_id"]), [float(b[c]) for c in cs], float(b["_d"])))
+    finally:
+        table.unpersist()
+
+
 def _farthest_first_loop(pts: DataFrame, size: int, dim: int) -> dict[str, list[tuple[int, list, float | None]]]:
     """Farthest-first picks per group ``_g`` of ``(_g, point_id, coords)``.
 
@@ -191,6 +212,10 @@ def _farthest_first_loop(pts: DataFrame, size: int, dim: int) -> dict[str, list[
     active = {g for g, p in picks.items() if len(p) < size}
     if not active:
         return picks
+    if len(active) == 1 and size <= UNROLL_CENTERS:
+        (g,) = active
+        _farthest_first_one_group(base.filter(F.col("_g") == g), picks[g], size, dim)
+        return picks
     sites = {g: picks[g][0][1] for g in active}
     table = _LoopTable(
         spread(base.filter(F.col("_g").isin(list(active)))).select(
