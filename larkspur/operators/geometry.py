@@ -161,20 +161,26 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
-def nearest_in_sets(points: DataFrame, center_sets: dict[str, list]) -> DataFrame:
-    """``(set_id, point_id, center_index, distance)``: nearest center per set."""
-    points = spread(points.select("point_id", "coords"))
+def nearest_in_sets(points: DataFrame, center_sets: dict[str, list], keep: Sequence[str] = ()) -> DataFrame:
+    """``(set_id, point_id, center_index, distance)``: nearest center per set.
+
+    Columns named in ``keep`` are carried along from the points.
+    """
+    keep = list(keep)
+    points = spread(points.select("point_id", "coords", *keep))
     names = list(center_sets)
     per_set = points.select(
         "point_id",
+        *keep,
         *[nearest_center("coords", center_sets[s]).alias(f"_n{i}") for i, s in enumerate(names)],
     )
     stacked = F.array(
         *[F.struct(F.lit(s).alias("set_id"), F.col(f"_n{i}").alias("near")) for i, s in enumerate(names)]
     )
-    return per_set.select("point_id", F.explode(stacked).alias("s")).select(
+    return per_set.select("point_id", *keep, F.explode(stacked).alias("s")).select(
         F.col("s.set_id").alias("set_id"),
         "point_id",
+        *keep,
         F.col("s.near.center_index").alias("center_index"),
         F.col("s.near.distance").alias("distance"),
     )
@@ -226,6 +232,21 @@ def center_set_uncovered(points: DataFrame, centers: DataFrame, radius: float) -
     )
 
 
+def center_set_uncovered_by_zone(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:
+    """Per center set and zone (NULL zone is one group): ``n_uncovered`` and ``n_points``.
+
+    Shows where a candidate depot set leaves pickups outside the service radius.
+    """
+    sets = collect_center_sets(centers)
+    near = nearest_in_sets(points, sets, keep=["zone"])
+    return near.groupBy("set_id", "zone").agg(
+        F.sum(F.when(F.col("distance") >= F.lit(float(radius)), 1).otherwise(0)).cast("bigint").alias(
+            "n_uncovered"
+        ),
+        F.count(F.lit(1)).cast("bigint").alias("n_points"),
+    )
+
+
 def grid_cell(coords: str, cell: float, dim: int) -> list:
     """Integer cell coordinates of the first (up to) two dimensions."""
     axes = [F.floor(F.get(F.col(coords), i) / F.lit(cell)).cast("bigint") for i in range(min(dim, 2))]

@@ -135,10 +135,7 @@ def _dist_to_group_site(sites: dict[str, Sequence[float]], dim: int) -> Column:
     return F.sqrt(total)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a loop table at least the session's default parallelism."""
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+spread = geometry.spread
 
 
 class _LoopTable:

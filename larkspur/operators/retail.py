@@ -185,6 +185,23 @@ def product_popularity_by_month(tx: DataFrame) -> DataFrame:
     )
 
 
+def top_products_by_month(tx: DataFrame, h: int = 10) -> DataFrame:
+    """``(month, rank, product_id, popularity)``: the ``h`` most popular products
+    of each calendar month of ``invoice_date``, ties to the lower product_id.
+
+    Built on :func:`product_popularity_by_month`; the ``row_number() <= h``
+    filter lets Spark keep only h rows per month in each task before the shuffle.
+    """
+    _check_h(h)
+    w = Window.partitionBy("month").orderBy(F.col("popularity").desc(), F.col("product_id").asc())
+    return (
+        product_popularity_by_month(tx)
+        .withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= h)
+        .select("month", "rank", "product_id", "popularity")
+    )
+
+
 def _rsd(rel_error: float) -> float:
     return rel_error / SIGMAS_PER_BOUND
 

@@ -102,6 +102,12 @@ def depot_uncovered_pickups_report(spark: SparkSession, tables_dir: str, radius:
     )
 
 
+def depot_zone_uncovered_report(spark: SparkSession, tables_dir: str, radius: float = 0.03) -> DataFrame:
+    return geometry.center_set_uncovered_by_zone(
+        pickups(spark, tables_dir), read_table(spark, tables_dir, "depots"), radius
+    )
+
+
 def distinct_point_locations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geometry.distinct_point_locations(pickups(spark, tables_dir))
 
@@ -242,6 +248,13 @@ SELECT set_id, CAST(count(*) FILTER (WHERE distance >= 0.03) AS BIGINT) AS n_unc
 FROM ({_ALL_SETS_NEAREST_SQL}) GROUP BY set_id
 """
 
+DEPOT_ZONE_UNCOVERED_0_03_SQL = f"""
+SELECT a.set_id, p.zone, CAST(count(*) FILTER (WHERE a.distance >= 0.03) AS BIGINT) AS n_uncovered,
+       CAST(count(*) AS BIGINT) AS n_points
+FROM ({_ALL_SETS_NEAREST_SQL}) AS a JOIN pickups AS p USING (point_id)
+GROUP BY a.set_id, p.zone
+"""
+
 DISTINCT_POINT_LOCATIONS_SQL = """
 SELECT min(point_id) AS first_point_id, coords, CAST(count(*) AS BIGINT) AS multiplicity
 FROM pickups GROUP BY coords

@@ -66,6 +66,10 @@ def product_popularity_by_month_report(spark: SparkSession, tables_dir: str) ->
     return retail.product_popularity_by_month(_sales(spark, tables_dir))
 
 
+def top_products_by_month_report(spark: SparkSession, tables_dir: str, h: int = 10) -> DataFrame:
+    return retail.top_products_by_month(_sales(spark, tables_dir), h)
+
+
 def approx_product_popularity_report(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
     return retail.approx_product_popularity(_sales(spark, tables_dir), country)
 
@@ -157,3 +161,11 @@ SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, product_id,
 FROM invoice_lines WHERE quantity > 0 AND customer_id IS NOT NULL AND product_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+TOP_10_PRODUCTS_BY_MONTH_SQL = f"""
+SELECT month,
+       CAST(row_number() OVER (PARTITION BY month ORDER BY popularity DESC, product_id) AS INTEGER) AS rank,
+       product_id, popularity
+FROM ({PRODUCT_POPULARITY_BY_MONTH_SQL}) AS pop
+QUALIFY rank <= 10
+"""

@@ -29,6 +29,7 @@ CASES = [
     (P.depot_set_objectives_report, P.DEPOT_SET_OBJECTIVES_Z100_SQL),
     (P.depot_loads_report, P.DEPOT_LOADS_SQL),
     (P.depot_uncovered_pickups_report, P.DEPOT_UNCOVERED_PICKUPS_0_03_SQL),
+    (P.depot_zone_uncovered_report, P.DEPOT_ZONE_UNCOVERED_0_03_SQL),
     (P.distinct_point_locations_report, P.DISTINCT_POINT_LOCATIONS_SQL),
     (P.pickup_neighbor_counts_report, P.PICKUP_NEIGHBOR_COUNTS_0_0005_SQL),
 ]

@@ -30,6 +30,7 @@ CASES = [
     (R.purchase_counts_by_country_report, R.PURCHASE_COUNTS_BY_COUNTRY_SQL),
     (R.top_products_described_report, R.TOP_10_PRODUCTS_DESCRIBED_SQL),
     (R.product_popularity_by_month_report, R.PRODUCT_POPULARITY_BY_MONTH_SQL),
+    (R.top_products_by_month_report, R.TOP_10_PRODUCTS_BY_MONTH_SQL),
 ]
 
 
