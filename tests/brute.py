@@ -1,4 +1,4 @@
-"""Plain-Python reference versions of the clustering rules, for small inputs.
+"""Plain-Python brute-force versions of the clustering rules, for small inputs.
 
 Points are lists of ``(point_id, coords)`` in the order that breaks ties.
 Distances add squared differences coordinate by coordinate, then take the

@@ -1,4 +1,4 @@
-"""k-center solvers against plain-Python reference versions on small inputs.
+"""k-center solvers against plain-Python brute-force versions on small inputs.
 
 The inputs are built here: clusters with exact duplicates, equal distances
 and far outliers, so that every tie rule is exercised.
@@ -33,7 +33,7 @@ def frame(spark, points, weights=None):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_farthest_first_matches_reference(spark, seed):
+def test_farthest_first_matches_brute_force(spark, seed):
     points = make_points(seed)
     picks, pick_d = brute.farthest_first(points, 7)
     got = kcenter.farthest_first(frame(spark, points), 7).orderBy("center_index").collect()
@@ -52,7 +52,7 @@ def test_farthest_first_stops_when_all_points_sit_on_picks(spark):
 
 
 @pytest.mark.parametrize("kernel_points", [0, 10**6], ids=["loop", "kernel"])
-def test_weighted_coreset_matches_reference(spark, kernel_points):
+def test_weighted_coreset_matches_brute_force(spark, kernel_points):
     points = make_points(3)
     want = brute.coreset(points, 5, 3)
     got = kcenter.weighted_coreset(frame(spark, points), 5, 3, kernel_bucket_points=kernel_points).collect()
@@ -69,7 +69,7 @@ def test_coreset_with_more_buckets_than_points(spark):
     assert sorted((r.bucket, r.point_id, r.weight) for r in got) == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
 
 
-def test_greedy_cover_matches_reference(spark):
+def test_greedy_cover_matches_brute_force(spark):
     points = make_points(4)
     picks, balls, left = brute.greedy(points, [1] * len(points), 3, 0.8, 0.0)
     got = kcenter.greedy_cover(frame(spark, points), 3, 0.8).orderBy("center_index").collect()
@@ -79,7 +79,7 @@ def test_greedy_cover_matches_reference(spark):
 
 
 @pytest.mark.parametrize("k,z,alpha", [(3, 2, 0.0), (3, 0, 0.0), (4, 6, 2.0)])
-def test_kcenter_outliers_matches_reference(spark, k, z, alpha):
+def test_kcenter_outliers_matches_brute_force(spark, k, z, alpha):
     points = make_points(5)
     weights = [1 + (pid % 3) for pid, _ in points]
     picks, r0, r, g = brute.kcenter(points, weights, k, z, alpha)

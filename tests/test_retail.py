@@ -1,4 +1,4 @@
-"""Popularity operators: the reference SQL at sf0.01 and hand-made edge cases."""
+"""Popularity operators: SQL statements at sf0.01 and hand-made edge cases."""
 
 from __future__ import annotations
 
