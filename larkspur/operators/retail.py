@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.operators.ordering import number_in_order
+
 ALL_COUNTRIES = "all"
 
 # Relative standard deviation of the HyperLogLog++ sketches, chosen so that a
@@ -106,16 +108,11 @@ def top_products(tx: DataFrame, h: int = 10, country: str = ALL_COUNTRIES) -> Da
 def popularity_listing(tx: DataFrame, country: str = ALL_COUNTRIES) -> DataFrame:
     """Every product with eligible purchases in binary product_id order.
 
-    ``position`` is the 1-based place in that order.  The numbering window
-    runs over the popularity table, one row per product code, which is bounded
-    by the product catalog rather than by the sales volume.
+    ``position`` is the 1-based place in that order, numbered from per-range
+    counts rather than one window over the whole listing.
     """
     pop = product_popularity(tx, country)
-    return pop.select(
-        F.row_number().over(Window.orderBy("product_id")).cast("bigint").alias("position"),
-        "product_id",
-        "popularity",
-    ).orderBy("position")
+    return number_in_order(pop, "product_id").select("position", "product_id", "popularity").orderBy("position")
 
 
 def popularity_by_country(tx: DataFrame) -> DataFrame:

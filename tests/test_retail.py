@@ -7,6 +7,7 @@ from conftest import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from larkspur.operators import retail
+from larkspur.operators.ordering import number_in_order
 from larkspur.plans import retail_reports as R
 
 SALE_COLS = "transaction_id string, product_id string, description string, quantity int, " \
@@ -117,3 +118,11 @@ def test_result_ignores_partitioning(spark, tables_dir):
     a = sorted(retail.product_popularity(tx).collect())
     b = sorted(retail.product_popularity(tx.repartition(13, "customer_id")).collect())
     assert a == b
+
+
+def test_numbering_in_order_spans_partitions(spark):
+    rows = [(f"p{i:05d}", i) for i in range(0, 3000, 7)]
+    df = spark.createDataFrame(rows, "product_id string, v int").repartition(5)
+    got = [(r.product_id, r.position) for r in number_in_order(df, "product_id").orderBy("position").collect()]
+    assert got == [(p, i + 1) for i, (p, _) in enumerate(sorted(rows))]
+    assert number_in_order(df.limit(0), "product_id").count() == 0
