@@ -46,3 +46,8 @@ def test_distinct_pairs_aggregate_partially(spark, tables_dir):
     tx = spark.read.parquet(f"{tables_dir}/invoice_lines.parquet")
     p = plan(retail.product_popularity(tx))
     assert p.count("HashAggregate") >= 3
+
+
+def test_per_group_rankings_limit_before_the_shuffle(spark, tables_dir):
+    assert "WindowGroupLimit" in plan(retail_reports.top_products_by_country_report(spark, tables_dir))
+    assert "WindowGroupLimit" in plan(pickup_reports.depot_set_objectives_report(spark, tables_dir))
