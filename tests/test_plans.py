@@ -11,7 +11,7 @@ def plan(df) -> str:
 
 
 def test_country_filter_reaches_the_scan(spark, tables_dir):
-    p = plan(retail_reports.popularity_listing_report(spark, tables_dir, country="Brevia"))
+    p = plan(retail_reports.product_popularity_report(spark, tables_dir, country="Brevia"))
     pushed = p[p.index("PushedFilters:"):].split("]")[0]
     assert "EqualTo(country,Brevia)" in pushed and "GreaterThan(quantity,0)" in pushed
     assert "ReadSchema: struct<product_id:string,quantity:int,customer_id:bigint,country:string>" in p
