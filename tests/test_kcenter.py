@@ -12,7 +12,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.operators import kcenter
+from larkspur.operators import geometry, kcenter
 
 
 def make_points(seed: int, n: int = 60, dup: int = 6):
@@ -136,3 +136,25 @@ def test_bad_arguments_raise(spark):
     zero = spark.createDataFrame([(1, [0.0, 0.0], 0)], "point_id bigint, coords array<double>, weight bigint")
     with pytest.raises(Exception):
         kcenter.kcenter_outliers(zero, 1, 0, weight_col="weight")
+
+
+def test_distinct_locations_give_the_same_solution(spark):
+    points = make_points(9, n=45, dup=12)
+    raw = frame(spark, points).select("point_id", "coords")
+    locs = geometry.distinct_point_locations(raw).select(
+        F.col("first_point_id").alias("point_id"), "coords", F.col("multiplicity").alias("weight")
+    )
+    a = kcenter.kcenter_outliers(raw, 3, 4).orderBy("center_index").collect()
+    b = kcenter.kcenter_outliers(locs, 3, 4, weight_col="weight").orderBy("center_index").collect()
+    assert a == b
+
+
+def test_one_bucket_coreset_is_farthest_first_with_weights(spark):
+    points = make_points(10)
+    df = frame(spark, points).select("point_id", "coords")
+    ff = kcenter.farthest_first(df, 6).orderBy("center_index").collect()
+    centers = [(r.center_index, list(r.coords)) for r in ff]
+    counts = {r.center_index: r.n for r in geometry.assign_to_centers(df, centers).groupBy("center_index")
+              .agg(F.count("*").alias("n")).collect()}
+    core = kcenter.weighted_coreset(df, 6, 1).orderBy("center_index").collect()
+    assert [(r.point_id, r.weight) for r in core] == [(r.point_id, counts.get(r.center_index, 0)) for r in ff]
