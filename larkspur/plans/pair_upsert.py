@@ -12,6 +12,9 @@ latest last date and the number of days it arrived on.  So
   only days with an applied marker are skipped;
 - pending days are merged in one job, each into its own folder, which is the
   same as merging them one after another in date order.
+
+Applied days are recorded by appending one small marker file per run;
+a day recorded twice is still one applied day.
 """
 
 from __future__ import annotations
@@ -26,6 +29,10 @@ from larkspur.session import new_output_path
 from larkspur.sources.tables import read_table
 from larkspur.streaming.sinks import _exists
 
+# Each day's aggregated pairs are written by up to this many tasks (a hash of
+# the pair picks the task), so one busy day is not written by a single task.
+WRITERS_PER_DAY = 4
+
 PAIR_DELTA_SCHEMA = (
     "product_id string, customer_id bigint, first_invoice_date timestamp_ntz, "
     "last_invoice_date timestamp_ntz, day date"
@@ -60,19 +67,16 @@ def merge_daily_batches(
         .groupBy("day", "product_id", "customer_id")
         .agg(F.min("invoice_date").alias("first_invoice_date"), F.max("invoice_date").alias("last_invoice_date"))
     )
+    salt = F.pmod(F.xxhash64("product_id", "customer_id"), F.lit(WRITERS_PER_DAY))
     (
-        deltas.write.mode("overwrite")
+        deltas.repartition("day", salt)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(os.path.join(table_dir, "pairs"))
     )
     markers = spark.createDataFrame([(1, d) for d in pending], "marker int, day date").coalesce(1)
-    (
-        markers.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(os.path.join(table_dir, "applied"))
-    )
+    markers.write.mode("append").parquet(os.path.join(table_dir, "applied"))
     return pending
 
 
