@@ -102,17 +102,32 @@ def streaming_top_products(
     spark: SparkSession, landing: str, state_dir: str, h: int = 10, country: str = "all",
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """The current top ``h`` products, republished after every micro-batch."""
+    """The current top ``h`` products, republished after every micro-batch.
+
+    Distinct-buyer counts never fall, so a product outside the previous top
+    ``h`` can only enter it by being updated: each batch ranks the previous
+    top ``h`` together with the batch's updated products, which costs
+    ``h`` plus the batch's updates rather than a pass over all products.
+    """
     if h < 1:
         raise ValueError(f"h must be at least 1, got {h}")
     pop_dir = os.path.join(state_dir, "popularity")
     rank_dir = os.path.join(state_dir, "ranking")
-    pop_schema = "product_id string, popularity bigint"
+    rank_schema = "rank int, product_id string, popularity bigint"
 
     def publish(updates: DataFrame, batch_id: int) -> None:
+        session = updates.sparkSession
         write_batch(updates, pop_dir, batch_id)
-        current = latest_rows(updates.sparkSession, pop_dir, pop_schema, ["product_id"])
-        write_batch(retail.rank_by_popularity(current, h), rank_dir, batch_id)
+        earlier = read_batches(session, rank_dir, rank_schema).filter(F.col("batch_id") < batch_id)
+        newest = earlier.agg(F.max("batch_id")).first()[0]
+        previous = earlier.filter(F.col("batch_id") == newest).select("product_id", "popularity")
+        candidates = (
+            updates.select("product_id", "popularity")
+            .unionByName(previous)
+            .groupBy("product_id")
+            .agg(F.max("popularity").alias("popularity"))
+        )
+        write_batch(retail.rank_by_popularity(candidates, h), rank_dir, batch_id)
 
     pop = _popularity_stream(read_sales_stream(spark, landing, files_per_batch), country, ("product_id",))
     run_until_caught_up(
@@ -120,7 +135,7 @@ def streaming_top_products(
         .foreachBatch(publish)
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
     )
-    return last_batch(spark, rank_dir, "rank int, product_id string, popularity bigint")
+    return last_batch(spark, rank_dir, rank_schema)
 
 
 def streaming_pair_dedup(
