@@ -316,14 +316,22 @@ def neighbor_counts(points: DataFrame, radius: float, dim: int = DEFAULT_DIM) ->
     )
 
 
-def densest_ball(points: DataFrame, radius: float, dim: int = DEFAULT_DIM) -> DataFrame:
-    """The point whose open ball holds the most points (ties to the lowest id)."""
-    counts = neighbor_counts(points, radius, dim)
-    return (
-        counts.orderBy(F.col("n_neighbors").desc(), F.col("point_id").asc())
-        .limit(1)
-        .select("point_id", F.col("n_neighbors").alias("ball_weight"))
-    )
+def densest_ball(
+    points: DataFrame, radius: float, dim: int = DEFAULT_DIM, candidates: DataFrame | None = None
+) -> DataFrame:
+    """The candidate whose open ball holds the most point weight (ties to the lowest id).
+
+    Candidates are the points themselves unless a ``candidates`` table of
+    ``(point_id, coords)`` is given; points weigh 1 unless they have ``weight``.
+    """
+    if candidates is None and "weight" not in points.columns:
+        counts = neighbor_counts(points, radius, dim).select(
+            "point_id", F.col("n_neighbors").alias("ball_weight")
+        )
+    else:
+        cand = (points if candidates is None else candidates).select("point_id", "coords")
+        counts = ball_weights(cand, points, radius, candidate_keys=("point_id",), dim=dim)
+    return counts.orderBy(F.col("ball_weight").desc(), F.col("point_id").asc()).limit(1)
 
 
 def ball_weights(

@@ -59,6 +59,9 @@ def test_open_balls_and_self_pairs(spark):
     assert counts == {0: 1, 1: 2, 2: 2, 3: 1}
     best = geometry.densest_ball(p, 5.0).first()
     assert (best.point_id, best.ball_weight) == (1, 2)
+    sites = pts(spark, [(0, 0), (2, 2), (9, 9)])
+    best = geometry.densest_ball(p, 5.0, candidates=sites).first()
+    assert (best.point_id, best.ball_weight) == (1, 3)
 
 
 def test_ties_go_to_lower_center_and_id(spark):
