@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from larkspur.functions.distance import nearest_center
 from larkspur.operators import geometry, kcenter
-from larkspur.streaming.sinks import last_batch, read_batches, run_until_caught_up, write_batch
+from larkspur.streaming.sinks import last_batch, newest_batch_id, read_batch, run_until_caught_up, write_batch
 
 PICKUP_SCHEMA = T.StructType(
     [
@@ -100,15 +100,15 @@ def streaming_kcenter_coreset(
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         fresh = kcenter.weighted_coreset(batch.select("point_id", "coords"), size, num_buckets)
-        previous = read_batches(session, summary_dir, SUMMARY_SCHEMA).filter(F.col("batch_id") < batch_id)
-        newest = previous.agg(F.max("batch_id")).first()[0]
-        prev = previous.filter(F.col("batch_id") == newest).drop("batch_id") if newest is not None else None
-        union = fresh if prev is None else fresh.unionByName(prev)
+        newest = newest_batch_id(session, summary_dir, before=batch_id)
+        union = fresh if newest is None else fresh.unionByName(
+            read_batch(session, summary_dir, SUMMARY_SCHEMA, newest)
+        )
         merged = kcenter.weighted_coreset(union, size, num_buckets, weight_col="weight")
         write_batch(merged, summary_dir, batch_id)
-        merged = read_batches(session, summary_dir, SUMMARY_SCHEMA).filter(F.col("batch_id") == batch_id)
+        merged = read_batch(session, summary_dir, SUMMARY_SCHEMA, batch_id)
         total = merged.agg(F.sum("weight")).first()[0] or 0
-        solution = kcenter.solve_coreset(merged.drop("batch_id"), k, z, 2.0).withColumn(
+        solution = kcenter.solve_coreset(merged, k, z, 2.0).withColumn(
             "n_points", F.lit(int(total)).cast("bigint")
         )
         write_batch(solution, solution_dir, batch_id)

@@ -23,6 +23,8 @@ from larkspur.streaming.sinks import (
     batch_writer,
     last_batch,
     latest_rows,
+    newest_batch_id,
+    read_batch,
     read_batches,
     run_until_caught_up,
     write_batch,
@@ -118,9 +120,9 @@ def streaming_top_products(
     def publish(updates: DataFrame, batch_id: int) -> None:
         session = updates.sparkSession
         write_batch(updates, pop_dir, batch_id)
-        earlier = read_batches(session, rank_dir, rank_schema).filter(F.col("batch_id") < batch_id)
-        newest = earlier.agg(F.max("batch_id")).first()[0]
-        previous = earlier.filter(F.col("batch_id") == newest).select("product_id", "popularity")
+        previous = read_batch(
+            session, rank_dir, rank_schema, newest_batch_id(session, rank_dir, before=batch_id)
+        ).select("product_id", "popularity")
         candidates = (
             updates.select("product_id", "popularity")
             .unionByName(previous)

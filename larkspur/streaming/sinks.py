@@ -59,11 +59,36 @@ def latest_rows(spark: SparkSession, path: str, schema: str, keys: Sequence[str]
     return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
 
 
+def newest_batch_id(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The largest ``batch_id`` folder under ``path`` (below ``before`` if given).
+
+    Found by listing folder names, so it costs the same however many batches exist.
+    """
+    if not _exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{BATCH_COL}="
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            ids.append(int(name[len(prefix):]))
+    ids = [i for i in ids if before is None or i < before]
+    return max(ids) if ids else None
+
+
+def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int | None) -> DataFrame:
+    """The rows one batch wrote (empty when ``batch_id`` is None)."""
+    if batch_id is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(path, batch_id))
+
+
 def last_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of the most recent batch only (for sinks that rewrite a whole result)."""
-    rows = read_batches(spark, path, schema)
-    newest = rows.agg(F.max(BATCH_COL).alias("_m"))
-    return rows.join(F.broadcast(newest), rows[BATCH_COL] == newest["_m"]).drop("_m", BATCH_COL)
+    return read_batch(spark, path, schema, newest_batch_id(spark, path))
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:
