@@ -90,3 +90,11 @@ def test_point_ids_follow_file_then_line(spark, monkeypatch):
     got = [(r.point_id, r.source_file, r.line_no) for r in point_text.read_points(df).orderBy("point_id").collect()]
     assert got == [(0, "a.txt", 1), (1, "a.txt", 3), (2, "a.txt", 4), (3, "a.txt", 5), (4, "b.txt", 1),
                    (5, "b.txt", 2)]
+
+
+def test_point_ids_ignore_partitioning(spark, tables_dir):
+    lines = spark.read.schema(sales_text.LINE_SCHEMA).parquet(f"{tables_dir}/pickup_text.parquet")
+    a = sorted(point_text.read_points(lines).collect())
+    b = sorted(point_text.read_points(lines.repartition(7, "line")).collect())
+    assert a == b
+    assert [r.point_id for r in a] == list(range(len(a)))
