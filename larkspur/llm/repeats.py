@@ -265,10 +265,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return whole.union(edges).distinct()
 
 
-def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept``, the bytes of ``text`` that are left, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
-    Input columns with one of these names are replaced.
+    With ``whole_characters`` a character goes if any of its bytes does, so
+    that ``kept`` is text again.  Input columns with one of these names are replaced.
     """
     added = T.StructType().add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
     names = [c for c in docs.columns if c.lower() not in {text, *added.names}]
@@ -290,6 +291,9 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
                 np.add.at(depth, begins, 1)
                 np.add.at(depth, ends + WINDOW - 1, -1)
                 removed = np.cumsum(depth)[:-1] > 0
+                if whole_characters:
+                    character = np.cumsum((data & 0xC0) != 0x80) - 1
+                    removed = np.isin(character, character[removed])
                 results.append((data[~removed].tobytes(), len(data), int(removed.sum()), len(stretches(removed)[0])))
             row = batch.column("row")
             columns = [row.field(k) for k in range(len(names))]
