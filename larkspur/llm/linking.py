@@ -82,7 +82,7 @@ def compare_runs(placed: DataFrame, linked: Callable[[pa.Table], np.ndarray]) ->
             weights = links @ run["copies"].to_numpy()[found].astype(np.float64)
             yield pa.RecordBatch.from_arrays([nodes, pa.array(weights.astype(np.int64)), nodes.take(pa.array(root))], names=["node", "links", "root"])
 
-    together = placed.repartition("run").sortWithinPartitions("run")
+    together = placed.repartition("run").sortWithinPartitions("run", "node")  # a group's runs then agree on most roots
     return together.mapInArrow(compare, "node binary, links long, root binary")
 
 
