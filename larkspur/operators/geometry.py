@@ -224,12 +224,13 @@ def center_set_uncovered(points: DataFrame, centers: DataFrame, radius: float) -
     """Per center set: ``n_uncovered`` (no depot strictly within radius) and ``n_points``."""
     sets = collect_center_sets(centers)
     near = nearest_in_sets(points, sets)
-    return near.groupBy("set_id").agg(
+    counts = near.groupBy("set_id").agg(
         F.sum(F.when(F.col("distance") >= F.lit(float(radius)), 1).otherwise(0)).cast("bigint").alias(
             "n_uncovered"
         ),
         F.count(F.lit(1)).cast("bigint").alias("n_points"),
     )
+    return centers.select("set_id").distinct().join(counts, "set_id", "left").fillna(0, ["n_uncovered", "n_points"])
 
 
 def center_set_uncovered_by_zone(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:

@@ -3,8 +3,8 @@
 The landing table ``sales_text`` holds one raw line per row with its
 ``source_file`` and ``line_no``.  Jobs read it with a declared schema, parse
 every line once, write the typed rows and the rejected lines as tables, and
-compute the popularity figures from the written typed table, so a failed run
-can be resumed from its persisted stages.
+compute the popularity figures from the written typed table, so a lost
+executor does not cause the text to be parsed again.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from larkspur.functions.distance import nearest_center
 from larkspur.operators import geometry, kcenter
-from larkspur.streaming.sinks import last_batch, newest_batch_id, read_batch, run_until_caught_up, write_batch
+from larkspur.streaming.sinks import ANY_AGE, last_batch, newest_batch_id, read_batch, run_until_caught_up, write_batch
 
 PICKUP_SCHEMA = T.StructType(
     [
@@ -29,7 +29,8 @@ PICKUP_SCHEMA = T.StructType(
 
 
 def read_pickup_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(PICKUP_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    files = spark.readStream.schema(PICKUP_SCHEMA).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    return files.parquet(landing)
 
 
 def streaming_depot_assignment(

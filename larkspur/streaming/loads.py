@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.sources import sales_text
-from larkspur.streaming.sinks import read_batches, run_until_caught_up, write_batch
+from larkspur.sources.text_files import decoded_path
+from larkspur.streaming.sinks import ANY_AGE, read_batches, run_until_caught_up, write_batch
 
 TYPED_SCHEMA = (
     "source_file string, line_no bigint, transaction_id string, product_id string, description string, "
@@ -53,9 +54,9 @@ def streaming_invoice_load(
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
         .load(landing)
-        .select("value", F.col("_metadata.file_path").alias("_path"))
+        .select("value", decoded_path(F.col("_metadata.file_path")).alias("_path"))
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:

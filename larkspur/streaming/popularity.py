@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from larkspur.operators import retail
 from larkspur.streaming.sinks import (
+    ANY_AGE,
     batch_writer,
     last_batch,
     latest_rows,
@@ -49,7 +50,7 @@ def read_sales_stream(spark: SparkSession, landing: str, files_per_batch: int =
     """Sale rows from the Parquet files of ``landing``, oldest files first."""
     return (
         spark.readStream.schema(SALE_ROW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
         .parquet(landing)
     )
 

@@ -18,6 +18,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_COL = "batch_id"
 
+#: Streams remember files for this long.  The usual week would skip files that land with an older date, and load old files again.
+ANY_AGE = "36500d"
+
 
 def batch_path(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH_COL}={batch_id}")
@@ -62,7 +65,7 @@ def latest_rows(spark: SparkSession, path: str, schema: str, keys: Sequence[str]
 def newest_batch_id(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     """The largest ``batch_id`` folder under ``path`` (below ``before`` if given).
 
-    Found by listing folder names, so it costs the same however many batches exist.
+    Found by listing folder names; no data is read.
     """
     if not _exists(spark, path):
         return None
