@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,13 +22,35 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+_passing: ContextVar[list[str] | None] = ContextVar("passing tables", default=None)
+
+
+def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back.
 
     The result no longer depends on how ``df`` was computed, so a lost
     executor cannot change row order, partition numbers or random choices.
+    ``keep`` spares the table from the end of :func:`passing_tables`.
     """
-    return write_table(df, new_output_path(df.sparkSession, name))
+    path = new_output_path(df.sparkSession, name)
+    paths = _passing.get()
+    if paths is not None and not keep:
+        paths.append(path)
+    return write_table(df, path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized in this block when it ends."""
+    paths: list[str] = []
+    before = _passing.set(paths)
+    try:
+        yield
+    finally:
+        _passing.reset(before)
+        for name in paths:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def with_running_totals(df: DataFrame, group: Column, amount: Column, name: str) -> DataFrame:

@@ -110,7 +110,7 @@ def summarize_links(rows: DataFrame, key: str, nodes: DataFrame, links: DataFram
     """
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     known = nodes.select("node", "copies", "first_id").join(totals, "node", "left").join(groups, "node", "left")
-    known = materialize(known.withColumn("component", F.coalesce("component", "node")), "linked-nodes")
+    known = materialize(known.withColumn("component", F.coalesce("component", "node")), "linked-nodes", keep=True)
     named = known.groupBy("component").agg(F.min("first_id").alias("_component_id"))
     known = known.join(named, "component").select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links"), "_component_id")
     return rows.join(known, "node", "left").select(

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.common import materialize, text_key
+from larkspur.llm.common import materialize, passing_tables, text_key
 from larkspur.llm.linking import block_pairs, compare_runs, components, summarize_links, to_compare
 from larkspur.sources.tables import read_table
 
@@ -200,21 +200,22 @@ def join_by_ngrams(docs: DataFrame) -> DataFrame:
     more, equal texts included.  ``component_id`` is the smallest id that
     links lead to.
     """
-    signed = materialize(with_signatures(docs), "signatures")
-    nodes = materialize(
-        signed.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min(F.struct("signature", "groups")).alias("_signed"))
-        .select("node", "copies", "first_id", "_signed.*"),
-        "distinct-texts",
-    )
-    signature = nodes.select("node", "copies", "signature")
-    met = block_pairs(nodes.select("node", F.explode("groups").alias("group")), block_rows=512).join(signature, "node")
-    plausible = components(compare_runs(met, plausible_pairs))
-
-    met = block_pairs(plausible.select("node", F.xxhash64("component").alias("group")), block_rows=256)
-    shingles = materialize(with_shingles(docs, nodes.join(plausible, "node")).join(signature, "node"), "shingle-sets")
-    links = materialize(compare_runs(met.join(shingles, "node"), similar_pairs), "similar-texts")
-    rows = docs.select("doc_id", F.when(F.col("text").isNotNull(), text_key(F.col("text"))).alias("node"))
-    return summarize_links(rows, "doc_id", nodes, links, components(links))
+    with passing_tables(docs.sparkSession):
+        signed = materialize(with_signatures(docs), "signatures")
+        nodes = materialize(
+            signed.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min(F.struct("signature", "groups")).alias("_signed"))
+            .select("node", "copies", "first_id", "_signed.*"),
+            "distinct-texts",
+        )
+        signature = nodes.select("node", "copies", "signature")
+        met = block_pairs(nodes.select("node", F.explode("groups").alias("group")), block_rows=512).join(signature, "node")
+        plausible = components(compare_runs(met, plausible_pairs))
+
+        met = block_pairs(plausible.select("node", F.xxhash64("component").alias("group")), block_rows=256)
+        shingles = materialize(with_shingles(docs, nodes.join(plausible, "node")).join(signature, "node"), "shingle-sets")
+        links = materialize(compare_runs(met.join(shingles, "node"), similar_pairs), "similar-texts")
+        rows = docs.select("doc_id", F.when(F.col("text").isNotNull(), text_key(F.col("text"))).alias("node"))
+        return summarize_links(rows, "doc_id", nodes, links, components(links))
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.llm.common import materialize
+from larkspur.llm.common import materialize, passing_tables
 from larkspur.sources.tables import read_table
 
 WINDOW, LEAD = 200, 64
@@ -248,21 +248,22 @@ def repeats_by_hash(pieces: DataFrame) -> DataFrame:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``text_id`` and stretches of windows (``from``, ``to``) that stand in several places."""
-    found = materialize(find_segments(docs), "segments")
-    leads = found.groupBy("lead").agg(
-        F.count("*").alias("places"), F.min("content").alias("_least"), F.max("content").alias("_most"), F.max("recurs").alias("_recurs")
-    ).where("places > 1 OR _recurs").select("lead", ((F.col("places") > 1) & (F.col("_least") == F.col("_most"))).alias("alike"))
-    shared = materialize(found.join(leads, "lead"), "shared-segments")
-    mixed = shared.where("NOT alike")
-    pieces = materialize(cut_segments(docs, mixed), "pieces")
-    groups = pieces.groupBy("lead").agg((F.count("*") > LARGEST_GROUP).alias("large")).where("large").select("lead")
-    known = (
-        repeats_by_index(pieces.join(groups, "lead", "left_anti")).unionByName(repeats_by_hash(pieces.join(groups, "lead", "left_semi")))
-        .unionByName(pieces.where("n > 1").select("lead", "content", F.lit(0).cast("long").alias("from"), (F.octet_length("bytes") - WINDOW + 1).cast("long").alias("to")))
-    )
-    edges = mixed.join(known, ["lead", "content"]).select("text_id", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))
-    whole = shared.where("alike").select("text_id", F.col("first").alias("from"), (F.col("first") + F.col("windows")).alias("to"))
-    return whole.union(edges).distinct()
+    with passing_tables(docs.sparkSession):
+        found = materialize(find_segments(docs), "segments")
+        leads = found.groupBy("lead").agg(
+            F.count("*").alias("places"), F.min("content").alias("_least"), F.max("content").alias("_most"), F.max("recurs").alias("_recurs")
+        ).where("places > 1 OR _recurs").select("lead", ((F.col("places") > 1) & (F.col("_least") == F.col("_most"))).alias("alike"))
+        shared = materialize(found.join(leads, "lead"), "shared-segments")
+        mixed = shared.where("NOT alike")
+        pieces = materialize(cut_segments(docs, mixed), "pieces")
+        groups = pieces.groupBy("lead").agg((F.count("*") > LARGEST_GROUP).alias("large")).where("large").select("lead")
+        known = (
+            repeats_by_index(pieces.join(groups, "lead", "left_anti")).unionByName(repeats_by_hash(pieces.join(groups, "lead", "left_semi")))
+            .unionByName(pieces.where("n > 1").select("lead", "content", F.lit(0).cast("long").alias("from"), (F.octet_length("bytes") - WINDOW + 1).cast("long").alias("to")))
+        )
+        edges = mixed.join(known, ["lead", "content"]).select("text_id", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))
+        whole = shared.where("alike").select("text_id", F.col("first").alias("from"), (F.col("first") + F.col("windows")).alias("to"))
+        return materialize(whole.union(edges).distinct(), "repeated-windows", keep=True)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", whole_characters: bool = False) -> DataFrame:

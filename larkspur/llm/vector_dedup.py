@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.common import materialize
+from larkspur.llm.common import materialize, passing_tables
 from larkspur.llm.linking import block_pairs, compare_runs, components, summarize_links, to_compare
 from larkspur.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def learn_rotation(sample: np.ndarray, steps: int = 50) -> tuple[np.ndarray, np.
 def with_table_keys(vectors: DataFrame, centre: np.ndarray, rotation: np.ndarray) -> DataFrame:
     """``vectors`` (``node``, ``label``, ``vector``, ...) with ``groups``, their key in every table."""
     random = np.random.default_rng(29)
-    width = min(TABLE_BITS, len(centre))
+    width = min(TABLE_BITS, max(1, len(centre) // 4))  # of short codes, tables take different parts too
     bits = np.stack([random.permutation(len(centre))[:width] for _ in range(TABLES)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,16 +102,17 @@ def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     nodes = rows.where("node IS NOT NULL").groupBy("node").agg(
         F.count("*").alias("copies"), F.min(key).alias("first_id"), F.min(F.struct("label", "vector")).alias("_of")
     ).select("node", "copies", "first_id", "_of.*")
-    nodes = materialize(nodes, "distinct-vectors")
-    sample = sample_vectors(nodes, "vector", FIT_VECTORS)
-    keyed = with_table_keys(nodes.select("node", "label", "vector"), *learn_rotation(unit_rows(sample) if len(sample) else sample))
-
-    payload = nodes.select("node", "copies", "label", "vector")
-    met = block_pairs(keyed.select("node", "label", F.explode("groups").alias("table_key")).select("node", F.xxhash64("label", "table_key").alias("group")), block_rows=512)
-    groups = components(compare_runs(met.join(payload, "node"), close_pairs))
-    met = block_pairs(groups.select("node", F.xxhash64("component").alias("group")), block_rows=512)
-    links = compare_runs(met.join(payload, "node"), close_pairs)
-    linked = summarize_links(rows.select(key, "node"), key, nodes, links, groups)
+    with passing_tables(rows.sparkSession):
+        nodes = materialize(nodes, "distinct-vectors")
+        sample = sample_vectors(nodes, "vector", FIT_VECTORS)
+        keyed = with_table_keys(nodes.select("node", "label", "vector"), *learn_rotation(unit_rows(sample) if len(sample) else sample))
+
+        payload = nodes.select("node", "copies", "label", "vector")
+        met = block_pairs(keyed.select("node", "label", F.explode("groups").alias("table_key")).select("node", F.xxhash64("label", "table_key").alias("group")), block_rows=512)
+        groups = components(compare_runs(met.join(payload, "node"), close_pairs))
+        met = block_pairs(groups.select("node", F.xxhash64("component").alias("group")), block_rows=512)
+        links = compare_runs(met.join(payload, "node"), close_pairs)
+        linked = summarize_links(rows.select(key, "node"), key, nodes, links, groups)
     return linked.withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
 
 
