@@ -1,7 +1,7 @@
 """Loading raw sales files into the typed table as they land.
 
-Each landing file is read whole (``wholetext``), split into lines numbered
-from 1, and judged exactly like the batch parser.  Valid rows go to the typed
+Files are read and numbered as in a batch load, so a large one is split over
+many tasks, and lines are judged exactly like by the batch parser.  Valid rows go to the typed
 table and rejected lines to the quarantine, both written per micro-batch into
 ``batch_id=`` folders.  The file source's checkpoint remembers every file it
 has committed, so a restart or a file landing again never loads a line twice.
@@ -12,10 +12,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larkspur.sources import sales_text
-from larkspur.sources.text_files import decoded_path
+from larkspur.sources.text_files import LINE_OPTIONS, located_lines, number_lines
 from larkspur.streaming.sinks import ANY_AGE, read_batches, run_until_caught_up, write_batch
 
 TYPED_SCHEMA = (
@@ -25,25 +24,6 @@ TYPED_SCHEMA = (
 QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string, reason string"
 
 
-def file_lines(files: DataFrame, landing: str) -> DataFrame:
-    """``(source_file, line_no, line)`` from whole-file rows of a text stream.
-
-    ``source_file`` is the path relative to ``landing``; lines keep any
-    carriage return; a final newline does not start an extra line.
-    """
-    root = os.path.abspath(landing).rstrip("/") + "/"
-    path = F.col("_path")
-    start = F.locate(root, path)
-    relative = F.when(start > 0, F.expr(f"substring(_path, locate('{root}', _path) + {len(root)})")).otherwise(path)
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
-    )
-    return (
-        files.select(relative.alias("source_file"), F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"))
-        .select("source_file", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
-    )
-
-
 def streaming_invoice_load(
     spark: SparkSession, landing: str, state_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
@@ -52,21 +32,17 @@ def streaming_invoice_load(
     bad_dir = os.path.join(state_dir, "quarantine")
     files = (
         spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", "true")
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+        .options(**LINE_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
         .load(landing)
-        .select("value", decoded_path(F.col("_metadata.file_path")).alias("_path"))
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = file_lines(batch, landing)
-        good, bad = sales_text.split_sales_lines(lines)
+        good, bad = sales_text.split_sales_lines(number_lines(batch))
         write_batch(good, typed_dir, batch_id)
         write_batch(bad, bad_dir, batch_id)
 
     run_until_caught_up(
-        files.writeStream.foreachBatch(load).option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+        located_lines(files, landing).writeStream.foreachBatch(load).option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
     )
     return read_batches(spark, typed_dir, TYPED_SCHEMA).drop("batch_id")
 
