@@ -19,9 +19,6 @@ from larkspur.plans.pickup_reports import pickups
 from larkspur.session import new_output_path, write_table
 from larkspur.sources import point_text
 
-# Center lists of all groups together are collected into plans up to this size.
-MAX_GROUP_CENTERS = geometry.MAX_LITERAL_CENTERS
-
 
 def farthest_first_report(spark: SparkSession, tables_dir: str, k: int = 16) -> DataFrame:
     return kcenter.farthest_first(pickups(spark, tables_dir), k)
@@ -71,7 +68,7 @@ def mr_kcenter_outliers_report(
 
 
 def _solution_centers(solution: DataFrame) -> list[tuple[int, list[float]]]:
-    return geometry.collect_centers(solution, max_centers=MAX_GROUP_CENTERS)
+    return geometry.collect_centers(solution)
 
 
 def kcenter_summary_report(
@@ -134,30 +131,11 @@ def solution_cluster_sizes_report(
 def objective_by_group(points: DataFrame, solution: DataFrame, by: Sequence[str], z: int) -> DataFrame:
     """Per group: the (z+1)-th largest distance from a group point to the group's nearest center."""
     key = kcenter.group_key(by)
-    rows = solution.select(key.alias("_g"), "center_index", "coords").limit(MAX_GROUP_CENTERS + 1).collect()
-    if len(rows) > MAX_GROUP_CENTERS:
-        raise ValueError(f"more than {MAX_GROUP_CENTERS} centers over all groups")
-    groups: dict[str, list] = {}
-    for r in rows:
-        groups.setdefault(r["_g"], []).append((int(r["center_index"]), [float(x) for x in r["coords"]]))
-    if not groups:
-        return points.sparkSession.createDataFrame([], "_g string, objective double")
-    lookup = F.create_map(
-        *[
-            x
-            for g, cs in groups.items()
-            for x in (
-                F.lit(g),
-                F.array(*[F.array(*[F.lit(v) for v in c]) for _, c in sorted(cs)]),
-            )
-        ]
-    )
-    pts = points.select(key.alias("_g"), "coords").filter(F.col("_g").isin(list(groups)))
-    near = pts.select(
+    centers = solution.groupBy(key.alias("_g")).agg(F.collect_list("coords").alias("_centers"))
+    near = points.select(key.alias("_g"), "coords").join(centers, "_g").select(
         "_g",
         F.array_min(
-            F.transform(F.element_at(lookup, F.col("_g")),
-                        lambda c: geometry.euclidean_distance(F.col("coords"), c, 2))
+            F.transform("_centers", lambda c: geometry.euclidean_distance(F.col("coords"), c, 2))
         ).alias("distance"),
     )
     w = Window.partitionBy("_g").orderBy(F.col("distance").desc())
@@ -177,13 +155,15 @@ def mr_kcenter_outliers_by_zone_report(
         kcenter.mr_kcenter_outliers(pts, k, z, num_buckets, by=["zone"]), new_output_path(spark, "zone_centers")
     )
     obj = objective_by_group(pts, sol, ["zone"], z)
-    return sol.select(kcenter.group_key(["zone"]).alias("_g"), "*").join(F.broadcast(obj), "_g", "left").select(
+    return sol.select(kcenter.group_key(["zone"]).alias("_g"), "*").join(obj, "_g", "left").select(
         "zone", "center_index", "point_id", "initial_radius", "final_radius", "n_guesses", "objective"
     )
 
 
 def _run_mr(points: DataFrame, k: int, z: int, num_buckets: int) -> dict:
-    coreset = kcenter.weighted_coreset(points, k + z + 1, num_buckets)
+    coreset = write_table(
+        kcenter.weighted_coreset(points, k + z + 1, num_buckets), new_output_path(points.sparkSession, "coreset")
+    )
     sol = kcenter.solve_coreset(coreset, k, z, 2.0).collect()
     centers = sorted((int(r["center_index"]), list(r["coords"])) for r in sol)
     objective = geometry.kcenter_objective(points, centers, z).first()["objective"] if centers else None
