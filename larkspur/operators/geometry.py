@@ -307,14 +307,18 @@ def radius_join(points: DataFrame, radius: float, dim: int = DEFAULT_DIM) -> Dat
 
 
 def neighbor_counts(points: DataFrame, radius: float, dim: int = DEFAULT_DIM) -> DataFrame:
-    """``(point_id, n_neighbors)``: points strictly within ``radius``, itself included."""
+    """``(point_id, n_neighbors)``: points strictly within ``radius``, itself included.
+
+    Points at one location are counted as one weighted site, so a location
+    with many points costs no more pairs than any other.
+    """
     pts = points.select("point_id", "coords")
     if radius <= 0:
         return pts.select("point_id", F.lit(0).cast("bigint").alias("n_neighbors"))
-    pairs = radius_pairs(pts, pts.select("coords"), radius, dim=dim)
-    return pairs.groupBy(F.col("l_point_id").alias("point_id")).agg(
-        F.count(F.lit(1)).alias("n_neighbors")
-    )
+    sites = pts.groupBy("coords").agg(F.count(F.lit(1)).alias("weight"))
+    pairs = radius_pairs(sites, sites, radius, dim=dim)
+    counts = pairs.groupBy(F.col("l_coords").alias("coords")).agg(F.sum("r_weight").alias("n_neighbors"))
+    return pts.join(counts, "coords").select("point_id", "n_neighbors")
 
 
 def densest_ball(
@@ -325,13 +329,9 @@ def densest_ball(
     Candidates are the points themselves unless a ``candidates`` table of
     ``(point_id, coords)`` is given; points weigh 1 unless they have ``weight``.
     """
-    if candidates is None and "weight" not in points.columns:
-        counts = neighbor_counts(points, radius, dim).select(
-            "point_id", F.col("n_neighbors").alias("ball_weight")
-        )
-    else:
-        cand = (points if candidates is None else candidates).select("point_id", "coords")
-        counts = ball_weights(cand, points, radius, candidate_keys=("point_id",), dim=dim)
+    weight = F.sum("weight") if "weight" in points.columns else F.count(F.lit(1))
+    sites = points.groupBy("coords").agg(F.min("point_id").alias("point_id"), weight.alias("weight"))
+    counts = ball_weights(sites if candidates is None else candidates, sites, radius, candidate_keys=("point_id",), dim=dim)
     return counts.orderBy(F.col("ball_weight").desc(), F.col("point_id").asc()).limit(1)
 
 
@@ -345,15 +345,15 @@ def ball_weights(
     """Per candidate: ``ball_weight``, the weight of points strictly within ``radius``.
 
     Points without a ``weight`` column weigh 1.  Candidates with an empty ball
-    get 0.
+    get 0.  Candidates are copied to their neighbour cells, points stay as they are.
     """
     keys = list(candidate_keys)
     cand = candidates.select(*keys, "coords")
     pts = points.select("coords", (F.col("weight") if "weight" in points.columns else F.lit(1)).alias("weight"))
     if radius <= 0:
         return cand.select(*keys, F.lit(0).cast("bigint").alias("ball_weight"))
-    pairs = radius_pairs(cand, pts, radius, dim=dim)
-    sums = pairs.groupBy(*[F.col("l_" + k).alias(k) for k in keys]).agg(F.sum("r_weight").alias("w"))
+    pairs = radius_pairs(pts, cand, radius, dim=dim)
+    sums = pairs.groupBy(*[F.col("r_" + k).alias(k) for k in keys]).agg(F.sum("l_weight").alias("w"))
     return cand.join(sums, keys, "left").select(
         *keys, F.coalesce("w", F.lit(0)).cast("bigint").alias("ball_weight")
     )

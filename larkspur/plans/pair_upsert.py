@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +63,9 @@ def merge_daily_batches(
     pending = [d for d in all_days if d not in done and (wanted is None or d in wanted)]
     if not pending:
         return []
+    received = (F.col("received_at") >= F.lit(pending[0])) & (F.col("received_at") < F.lit(pending[-1] + timedelta(days=1)))
     deltas = (
-        eligible.filter(F.col("day").isin(pending))
+        eligible.filter(received & F.col("day").isin(pending))  # the range lets the scan skip other days
         .groupBy("day", "product_id", "customer_id")
         .agg(F.min("invoice_date").alias("first_invoice_date"), F.max("invoice_date").alias("last_invoice_date"))
     )

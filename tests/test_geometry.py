@@ -64,6 +64,14 @@ def test_open_balls_and_self_pairs(spark):
     assert (best.point_id, best.ball_weight) == (1, 3)
 
 
+def test_many_points_at_one_location(spark):
+    p = spark.range(100_000).selectExpr("id AS point_id", "array(1.0D, IF(id < 10, 1.5D, 2.0D)) AS coords")
+    counts = geometry.neighbor_counts(p, 0.1).groupBy("n_neighbors").count().collect()
+    assert {(r["n_neighbors"], r["count"]) for r in counts} == {(10, 10), (99_990, 99_990)}
+    best = geometry.densest_ball(p, 0.1).first()
+    assert (best.point_id, best.ball_weight) == (10, 99_990)
+
+
 def test_ties_go_to_lower_center_and_id(spark):
     p = pts(spark, [(0, 0), (2, 0), (1, 5)])
     c = centers(spark, [(1, 1), (1, -1)])
