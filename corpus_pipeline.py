@@ -1,7 +1,8 @@
 """Prepares a corpus for training: from raw documents to packed sequences.
 
 Every stage takes the documents that the one before kept and returns documents
-with the same columns; the last returns the packed pieces.  Stages are written
+with the same columns; mixing adds ``slot`` and ``place``, the order in which
+the last stage packs them, and that returns the packed pieces.  Stages are written
 as Parquet in between, so a lost executor never repeats more than one stage.
 
 Odd input: rows that share an id are kept or dropped together; a null text is
@@ -43,12 +44,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Store the documents in the order of their slots, so that sources are mixed at their weights throughout."""
     mixed = mix_sources(with_bytes(docs))
-    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(*docs.columns)
+    kept = [c for c in docs.columns if c.lower() not in ("slot", "place")]
+    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(*kept, "slot", "place")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place the documents, in their mixed order, in sequences of 1024 tokens."""
-    return pack_documents(docs)
+    return pack_documents(docs, order=["slot", "place"])
 
 
 STAGES = [

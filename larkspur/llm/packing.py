@@ -1,8 +1,8 @@
 """Training sequences of a fixed length: tokenize documents, then pack the pieces.
 
 Documents longer than a sequence are cut into full-length pieces, the first
-piece taking the remainder.  Pieces are then placed in their stored order by
-bounded-space best-fit: a fixed number of open sequences is indexed by free
+piece taking the remainder.  Pieces are then placed in the order of given
+columns, or else as they are read, by bounded-space best-fit: a fixed number of open sequences is indexed by free
 space in a bitset; a piece goes where it leaves the least space, and when too
 many sequences are open the fullest closes first.
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -161,16 +161,21 @@ def best_fit(lengths: list[int], capacity: int, open_limit: int) -> tuple[list[i
     return sequences, offsets
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_limit: int = 4096, pieces_per_task: int = 200_000) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_limit: int = 4096, pieces_per_task: int = 200_000, order: Sequence[str] = ()
+) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and the ``offset`` where each ``length`` is placed.
 
     Pieces are packed in runs of about ``pieces_per_task`` neighbours, so
-    tasks stay small at any size and neighbours share sequences.
+    tasks stay small at any size and neighbours share sequences.  Neighbours
+    are told by the columns ``order``, which the result leaves out.  Without
+    them they are as read, and files are not always read in the order written.
     """
     kept = [c for c in pieces.columns if c.lower() not in {"sequence_id", "offset"}]
     stored = materialize(pieces.select(*kept, F.monotonically_increasing_id().alias("_order")), "pieces")
     tasks = max(1, -(-stored.count() // pieces_per_task))
-    ordered = stored.repartitionByRange(tasks, "_order").sortWithinPartitions("_order").drop("_order")
+    by = [*order, "_order"]
+    ordered = stored.repartitionByRange(tasks, *by).sortWithinPartitions(*by).drop(*by)
     schema = T.StructType([*ordered.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,12 +196,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_limit:
     return ordered.mapInArrow(place, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where every piece of every document stands, with a checksum of its token ids."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = ()) -> DataFrame:
+    """Where every piece of every document stands, with a checksum of its token ids.
+
+    Documents are packed in the order of the columns ``order``.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        pieces = tokenized_pieces(docs.select("doc_id", "text"), file.read())
-    return pack_pieces(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
+        pieces = tokenized_pieces(docs.select("doc_id", "text", *order), file.read())
+    return pack_pieces(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), order=order)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
