@@ -7,8 +7,8 @@ slot each source has had its share of the blocks to within one block.  When a
 source runs out, the others share its weight and the schedule goes on, until
 every document has its place.  Nothing is dropped or repeated.
 
-The schedule is periodic: one period is laid out once, and each block finds
-its slot from the block number alone.
+Weights are exact fractions and the schedule is laid out in full, so that no
+rounding adds up however long it gets.  It takes 24 bytes for each block.
 
 Odd input: rows with a null source form one source of their own; a null text
 counts one byte.  A document larger than a block fills several of its
@@ -18,8 +18,13 @@ source's slots.  Input columns named like an output column are replaced.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ from larkspur.llm.common import with_running_totals
 from larkspur.sources.tables import read_table
 
 BLOCK_BYTES = 1 << 18
+#: Documents find their block in runs of this many.
+RUN_BLOCKS = 1024
 
 
 def tempered_weights(sizes: Mapping[str | None, float], exponent: float = 0.5) -> dict[str | None, float]:
@@ -34,55 +41,67 @@ def tempered_weights(sizes: Mapping[str | None, float], exponent: float = 0.5) -
     return {source: float(size) ** exponent for source, size in sizes.items()}
 
 
-def whole_shares(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
-    """``weights`` as whole numbers of slots, at least one each, that add up to ``period``."""
-    spare, total = period - len(weights), sum(weights.values())
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s is None, s or ""))
-    for source in by_remainder[: period - sum(shares.values())]:
-        shares[source] += 1
-    return shares
-
-
-def earliest_deadline_slots(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source in one period of ``sum(shares)`` slots."""
-    period = sum(shares.values())
-    names = list(shares)
-    waiting = [(0, k, 0) for k in range(len(names))]  # release, source, block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int, int]] = []  # deadline, source, block
-    slots: dict[str | None, list[int]] = {s: [] for s in names}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, k, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // shares[names[k]]), k, block))
-        _, k, block = heapq.heappop(ready)
-        slots[names[k]].append(slot)
-        if block + 1 < shares[names[k]]:
-            heapq.heappush(waiting, (max(slot + 1, (block + 1) * period // shares[names[k]]), k, block + 1))
-    return slots
-
-
-def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> list[tuple]:
-    """Rows (source, first block, end block, first slot, share, period, slots in a period).
-
-    A new stretch of rows begins whenever a source has no blocks left.
+def windows(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> dict[str | None, Iterator[tuple[int, int]]]:
+    """The ``release`` and ``deadline`` of every block of each source.
+
+    They come from the schedule that serves all sources at once, each at its
+    exact weight; a source that runs out leaves its part to the others.
+    """
+    exact = {s: Fraction(weights[s]) for s in blocks}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    whole = {s: int(w * scale) for s, w in exact.items()}
+    ends = sorted(blocks, key=lambda s: Fraction(blocks[s], whole[s]))  # who runs out first
+    done = [0, *accumulate(blocks[s] for s in ends)]
+    left = [sum(whole.values()) - w for w in (0, *accumulate(whole[s] for s in ends))]
+
+    def of_source(source: str | None) -> Iterator[tuple[int, int]]:
+        weight, out, release = whole[source], 0, 0
+        for block in range(1, blocks[source] + 1):
+            while blocks[ends[out]] * weight < block * whole[ends[out]]:
+                out += 1
+            end = done[out] * weight + block * left[out]  # in parts of a slot, ``weight`` to each
+            yield release, -(-end // weight)
+            release = end // weight
+
+    return {s: of_source(s) for s in blocks}
+
+
+def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> dict[str | None, np.ndarray]:
+    """For each source, the release, deadline and slot of its blocks, one row each: earliest deadline first.
+
+    Sources without weight come after all others, in equal parts.
     """
-    rows, done, base = [], {s: 0 for s in blocks}, 0
-    while active := {s: weights[s] for s, n in blocks.items() if done[s] < n}:
-        period = max(1024, 16 * len(active))
-        shares = whole_shares(active, period)
-        slots = earliest_deadline_slots(shares)
-        slot_of = lambda s, j: j // shares[s] * period + slots[s][j % shares[s]]
-        end = min(slot_of(s, blocks[s] - done[s] - 1) + 1 for s in active)
-        for source in active:
-            begun = end // period * shares[source] + sum(x < end % period for x in slots[source])
-            if begun:
-                rows.append((source, done[source], done[source] + begun, base, shares[source], period, slots[source]))
-                done[source] += begun
-        base += end
-    return rows
+    plan = {s: np.empty((n, 3), np.int64) for s, n in blocks.items()}
+    first = 0
+    weighted = {s: n for s, n in blocks.items() if weights[s] > 0}
+    for part, shares in ((weighted, weights), ({s: n for s, n in blocks.items() if s not in weighted}, dict.fromkeys(blocks, 1))):
+        names = list(part)
+        coming = list(windows(part, shares).values())
+        rows, placed = [plan[s] for s in names], [0] * len(names)
+        waiting = [(*next(own), k) for k, own in enumerate(coming)]  # release, deadline, source
+        heapq.heapify(waiting)
+        ready: list[tuple[int, int, int]] = []  # deadline, source, release
+        for slot in range(sum(part.values())):
+            while waiting and waiting[0][0] <= slot:
+                release, deadline, k = heapq.heappop(waiting)
+                heapq.heappush(ready, (deadline, k, release))
+            deadline, k, release = heapq.heappop(ready)
+            rows[k][placed[k]] = first + release, first + deadline, first + slot
+            placed[k] += 1
+            if following := next(coming[k], None):
+                heapq.heappush(waiting, (*following, k))
+        first += sum(part.values())
+    return plan
+
+
+def stored_schedule(spark: SparkSession, plan: Mapping[str | None, np.ndarray]) -> DataFrame:
+    """``plan`` with the blocks of each ``_source`` in runs of ``RUN_BLOCKS``, numbered by ``_run``."""
+    rows = [(s, k, own[k * RUN_BLOCKS:(k + 1) * RUN_BLOCKS]) for s, own in plan.items() for k in range(-(-len(own) // RUN_BLOCKS))]
+    offsets = np.cumsum([0, *(len(part) for *_, part in rows)]).astype(np.int32)
+    numbers = np.concatenate([np.empty((0, 3), np.int64), *(part for *_, part in rows)])
+    columns = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.ascontiguousarray(c))) for c in numbers.T]
+    keys = [pa.array([s for s, *_ in rows], pa.string()), pa.array([k for _, k, _ in rows], pa.int64())]
+    return spark.createDataFrame(pa.table([*keys, *columns], names=["_source", "_run", "_release", "_deadline", "_slot"]))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -90,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
 
     Sorted by ``slot`` and ``place`` the documents are mixed at ``weights``
     (by default tempered by size).  ``docs`` needs ``source`` and ``n_bytes``.
-    The driver holds one number per source.
+    The driver holds three numbers per block.
     """
     names = ["block", "release", "deadline", "slot", "place"]
     docs = docs.select(*[c for c in docs.columns if c.lower() not in names])
@@ -98,20 +117,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     rows = rows.withColumn("block", F.expr(f"before_in_group div {block_bytes}"))
     sizes = {r["source"]: r for r in rows.groupBy("source").agg(F.max("block").alias("last"), F.sum("n_bytes").alias("bytes")).collect()}
     weights = weights or tempered_weights({s: r["bytes"] or 1 for s, r in sizes.items()})
-    plan = docs.sparkSession.createDataFrame(
-        schedule({s: r["last"] + 1 for s, r in sizes.items()}, weights),
-        "_source string, _from long, _to long, _base long, _share long, _period long, _slots array<int>",
-    )
-    block = F.col("block") - F.col("_from")
-    turn = (F.col("_base") + F.expr("(block - _from) div _share") * F.col("_period")).cast("long")
+    plan = stored_schedule(docs.sparkSession, schedule({s: r["last"] + 1 for s, r in sizes.items()}, weights))
+    of_block = lambda name: F.element_at(name, (F.col("block") % RUN_BLOCKS + 1).cast("int"))
     return (
-        rows.join(plan, rows["source"].eqNullSafe(plan["_source"]) & (F.col("block") >= F.col("_from")) & (F.col("block") < F.col("_to")))
+        rows.join(F.broadcast(plan), rows["source"].eqNullSafe(plan["_source"]) & (F.expr(f"block div {RUN_BLOCKS}") == plan["_run"]))
         .select(
             *docs.columns,
             "block",
-            (F.col("_base") + F.expr("((block - _from) * _period) div _share")).alias("release"),
-            (F.col("_base") + F.ceil((block + 1) * F.col("_period") / F.col("_share"))).alias("deadline"),
-            (turn + F.element_at("_slots", (block % F.col("_share") + 1).cast("int"))).alias("slot"),
+            of_block("_release").alias("release"),
+            of_block("_deadline").alias("deadline"),
+            of_block("_slot").alias("slot"),
             (F.col("before_in_group") % block_bytes).alias("place"),
         )
     )

@@ -98,18 +98,28 @@ def test_fullest_sequence_closes_first():
 
 
 def test_sources_keep_their_share_at_every_slot(table, docs):
-    weights = {"a": 5.0, "b": 2.0, None: 1.0}
-    shares = mixing.whole_shares(weights, 1024)
-    slots = mixing.earliest_deadline_slots(shares)
-    assert sorted(s for own in slots.values() for s in own) == list(range(1024))
-    for source, own in slots.items():
-        taken = np.cumsum(np.isin(np.arange(1024), own))
-        assert np.abs(taken - np.arange(1, 1025) * shares[source] / 1024).max() < 1
+    many = {"hot": 9.5} | {f"s{i}": 1.0 for i in range(19)}
+    for weights, n in (({"a": 5.0, "b": 2.0, None: 1.0}, 1024), (many, 30_000)):
+        exact = {s: w / sum(weights.values()) for s, w in weights.items()}
+        plan = mixing.schedule({s: int(n * w) + 1 for s, w in exact.items()}, weights)
+        slots = {s: own[:, 2] for s, own in plan.items()}
+        assert sorted(s for own in slots.values() for s in own) == list(range(sum(map(len, slots.values()))))
+        for source, own in slots.items():
+            taken = np.cumsum(np.isin(np.arange(n), own))
+            assert np.abs(taken - np.arange(1, n + 1) * exact[source]).max() < 1
     rows = mixing.mix_sources(mixing.with_bytes(table), block_bytes=500).collect()
     assert len(rows) == len(docs) and all(r["release"] <= r["slot"] < r["deadline"] for r in rows)
     assert len({(r["slot"], r["source"]) for r in rows}) == len({r["slot"] for r in rows})
 
 
+def test_sources_that_run_out_leave_their_part_to_the_others():
+    blocks, weights = {"a": 3, "b": 4000, "c": 900, "none": 5, None: 2000}, {"a": 0.7, "b": 1.1, "c": 0.3, "none": 0.0, None: 0.1}
+    plan = mixing.schedule(blocks, weights)
+    assert {s: len(own) for s, own in plan.items()} == blocks and plan["none"][:, 2].tolist() == list(range(6903, 6908))
+    assert sorted(np.concatenate([own[:, 2] for own in plan.values()])) == list(range(6908))
+    assert all((own[:, 0] <= own[:, 2]).all() and (own[:, 2] < own[:, 1]).all() for own in plan.values())
+
+
 def test_more_shards_take_records_only_into_the_new_one(spark):
     keys = spark.range(20_000).select(sharding.rendezvous_shard(F.col("id"), [1, 1, 2]).alias("a"), sharding.rendezvous_shard(F.col("id"), [1, 1, 2, 1]).alias("b"))
     counts = {(r["a"], r["b"]): r["count"] for r in keys.groupBy("a", "b").count().collect()}
