@@ -1,13 +1,16 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-A rotation is learned that turns vectors into balanced binary codes.  Each of
-several tables is keyed by some of the code's bits, so close vectors, whose
-codes differ in few bits, share a key in at least one table.  Vectors that meet
-are compared by the cosine of the original vectors.
-
-With 16 tables of 16 bits, a pair at a cosine of exactly 0.98 meets with
-probability about 0.999.  Vectors that are linked through others are compared
-directly as well, so links inside a group are complete.
+Rotations are learned that turn vectors into balanced binary codes.  Each of
+several tables is keyed by bits of its own, so close vectors, whose codes
+differ in few bits, share a key in at least one table.  Vectors that meet are
+compared by the cosine of the original vectors.
+
+Tables share no bits, so that their misses are nearly independent: with 20
+tables of 16 bits, about 2 in 10,000 pairs at a cosine of exactly 0.98 do not
+meet, and fewer of the closer ones.  The rate is measured on the vectors at
+hand; where it would exceed 5 in 10,000, keys are shortened until it does not.
+Vectors that are linked through others are compared directly as well, so links
+inside a group are complete.
 
 Odd input: vectors that are null, zero, of another length than the rest, or
 hold null or non-finite numbers are linked with nothing, as are vectors
@@ -28,8 +31,10 @@ from larkspur.llm.linking import block_pairs, compare_runs, components, summariz
 from larkspur.sources.tables import read_table
 
 LEAST_COSINE = 0.98
-TABLES, TABLE_BITS = 16, 16
-#: The rotation is learned on at most this many vectors.
+TABLES, TABLE_BITS = 20, 16
+#: The share of pairs at ``LEAST_COSINE`` that may meet in no table, and the pairs it is measured on.
+MOST_MISSED, TRIED_PAIRS = 0.0005, 1 << 15
+#: Rotations are learned on at most this many vectors.
 FIT_VECTORS = 8192
 
 
@@ -56,30 +61,53 @@ def sample_vectors(vectors: DataFrame, vector: str, limit: int) -> np.ndarray:
     return vector_rows(rows[vector]) if len(rows) else np.zeros((0, 1))
 
 
-def learn_rotation(sample: np.ndarray, steps: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """The centre and the rotation that bring ``sample`` closest to the corners of a cube."""
-    centre = sample.mean(axis=0)
-    rotation = np.linalg.qr(np.random.default_rng(3).normal(size=(sample.shape[1],) * 2))[0]
+def learn_rotations(sample: np.ndarray, steps: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """The centre, and rotations that bring ``sample`` closest to the corners of a cube, side by side.
+
+    They start from different random ones and give every table its own bits.
+    """
+    centre, random = sample.mean(axis=0), np.random.default_rng(3)
     axes = np.linalg.svd((sample - centre).T @ (sample - centre))[0]
     projected = (sample - centre) @ axes
-    for _ in range(steps):
-        left, _, right = np.linalg.svd(np.sign(projected @ rotation).T @ projected)
-        rotation = (left @ right).T
-    return centre, axes @ rotation
+    rotations = []
+    for _ in range(-(-TABLES * TABLE_BITS // sample.shape[1])):
+        rotation = np.linalg.qr(random.normal(size=(sample.shape[1],) * 2))[0]
+        for _ in range(steps):
+            left, _, right = np.linalg.svd(np.sign(projected @ rotation).T @ projected)
+            rotation = (left @ right).T
+        rotations.append(axes @ rotation)
+    return centre, np.hstack(rotations)[:, :TABLES * TABLE_BITS]
+
+
+def table_codes(vectors: np.ndarray, centre: np.ndarray, rotations: np.ndarray) -> np.ndarray:
+    """The bits of each of the unit ``vectors`` in every table."""
+    return ((vectors - centre) @ rotations > 0).reshape(len(vectors), TABLES, TABLE_BITS)
+
+
+def missed_shares(sample: np.ndarray, centre: np.ndarray, rotations: np.ndarray) -> np.ndarray:
+    """The share of pairs at ``LEAST_COSINE`` that meet in no table, for keys of 0, 1, ... ``TABLE_BITS`` bits.
+
+    Each pair is a vector of ``sample`` and one in a random direction from it.
+    """
+    vectors = np.resize(sample, (TRIED_PAIRS, sample.shape[1]))
+    aside = np.random.default_rng(29).normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    near = LEAST_COSINE * vectors + np.sqrt(1 - LEAST_COSINE**2) * aside
+    differ = table_codes(vectors, centre, rotations) != table_codes(near, centre, rotations)
+    agreeing = np.where(differ.any(axis=2), differ.argmax(axis=2), TABLE_BITS).max(axis=1)  # first bits, in the best table
+    return np.array([(agreeing < width).mean() for width in range(TABLE_BITS + 1)])
 
 
-def with_table_keys(vectors: DataFrame, centre: np.ndarray, rotation: np.ndarray) -> DataFrame:
-    """``vectors`` (``node``, ``label``, ``vector``, ...) with ``groups``, their key in every table."""
-    random = np.random.default_rng(29)
-    width = min(TABLE_BITS, max(1, len(centre) // 4))  # of short codes, tables take different parts too
-    bits = np.stack([random.permutation(len(centre))[:width] for _ in range(TABLES)])
+def with_table_keys(vectors: DataFrame, centre: np.ndarray, rotations: np.ndarray, width: int) -> DataFrame:
+    """``vectors`` (``node``, ``label``, ``vector``, ...) with ``groups``, their key of ``width`` bits in every table."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            code = (unit_rows(vector_rows(batch.column("vector"))) - centre) @ rotation > 0
-            keys = code[:, bits] @ (1 << np.arange(width, dtype=np.int64)) + (np.arange(TABLES) << TABLE_BITS)
+            codes = table_codes(unit_rows(vector_rows(batch.column("vector"))), centre, rotations)
+            keys = codes[:, :, :width] @ (1 << np.arange(width, dtype=np.int64)) + (np.arange(TABLES) << TABLE_BITS)
             offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * TABLES)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))], names=[*batch.schema.names, "groups"])
 
@@ -105,7 +133,11 @@ def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     with passing_tables(rows.sparkSession):
         nodes = materialize(nodes, "distinct-vectors")
         sample = sample_vectors(nodes, "vector", FIT_VECTORS)
-        keyed = with_table_keys(nodes.select("node", "label", "vector"), *learn_rotation(unit_rows(sample) if len(sample) else sample))
+        if len(sample):
+            sample = unit_rows(sample)
+        learned = learn_rotations(sample)
+        width = int(np.flatnonzero(missed_shares(sample, *learned) <= MOST_MISSED)[-1])
+        keyed = with_table_keys(nodes.select("node", "label", "vector"), *learned, width)
 
         payload = nodes.select("node", "copies", "label", "vector")
         met = block_pairs(keyed.select("node", "label", F.explode("groups").alias("table_key")).select("node", F.xxhash64("label", "table_key").alias("group")), block_rows=512)

@@ -174,6 +174,18 @@ def test_vector_links_and_neighbours(spark):
         assert found[query] == np.argsort(-scores)[:5].tolist()
 
 
+def test_isolated_vector_pairs_are_linked(spark):
+    """Pairs at a cosine of 0.98 to 0.985 that no third vector connects."""
+    random_ = np.random.default_rng(4)
+    x, aside = vector_dedup.unit_rows(random_.normal(size=(3000, 64))), random_.normal(size=(3000, 64))
+    aside = vector_dedup.unit_rows(aside - (aside * x).sum(axis=1, keepdims=True) * x)
+    cosine = random_.uniform(0.9801, 0.985, size=(3000, 1))
+    vectors = np.concatenate([x, cosine * x + np.sqrt(1 - cosine**2) * aside])
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    found = vector_dedup.link_vectors(table).where("n_links = 1 AND component_id = vec_id % 3000").count()
+    assert found >= 0.999 * len(vectors)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert ngram_join.join_by_ngrams(none).isEmpty() and repeats.remove_repeats(none).isEmpty()
