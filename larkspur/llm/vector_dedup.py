@@ -6,8 +6,8 @@ differ in few bits, share a key in at least one table.  Vectors that meet are
 compared by the cosine of the original vectors.
 
 Tables share no bits, so that their misses are nearly independent: with 20
-tables of 16 bits, about 2 in 10,000 pairs at a cosine of exactly 0.98 do not
-meet, and fewer of the closer ones.  The rate is measured on the vectors at
+tables of 16 bits, at most about 2 in 10,000 pairs at a cosine of exactly 0.98
+do not meet, and fewer of the closer ones.  The rate is measured on the vectors at
 hand; where it would exceed 5 in 10,000, keys are shortened until it does not.
 Vectors that are linked through others are compared directly as well, so links
 inside a group are complete.
