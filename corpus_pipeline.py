@@ -5,8 +5,9 @@ with the same columns; mixing adds ``slot`` and ``place``, the order in which
 the last stage packs them, and that returns the packed pieces.  Stages are written
 as Parquet in between, so a lost executor never repeats more than one stage.
 
-Odd input: rows that share an id are kept or dropped together; a null text is
-rejected by the first stage.  Extra columns are carried along.
+Odd input: rows that share an id are judged by their own texts, and of repeated
+rows one stays; a null text is rejected by the first stage.  Extra columns are
+carried along.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.common import materialize
+from larkspur.llm.common import materialize, text_key
 from larkspur.llm.language import UNDETERMINED, identify_language, learn_profiles, with_fold
 from larkspur.llm.mixing import mix_sources, with_bytes
 from larkspur.llm.ngram_join import join_by_ngrams
@@ -30,9 +31,23 @@ def keep_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    others = join_by_ngrams(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of similar texts, with the smallest id there.
+
+    Rows are told apart by id and text.  Of rows that share both, the one whose
+    other columns sort first as JSON stays.
+    """
+    row_key = F.struct("doc_id", text_key(F.col("text")).alias("text_key"))
+    linked = join_by_ngrams(docs.select(row_key.alias("doc_id"), "text"))
+    keys = linked.groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("_first"), F.count("*").alias("_rows"))
+    keys = materialize(keys.where("_key != _first OR _rows > 1"), "repeated-rows")
+    keyed = docs.withColumn("_key", row_key)
+    kept = keyed.join(keys, "_key", "left_anti").select(*docs.columns)
+    repeated = keys.where("_key = _first")
+    if repeated.isEmpty():
+        return kept
+    row = F.struct(*docs.columns)
+    one = keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.min_by(row, F.to_json(row)).alias("_row"))
+    return kept.unionByName(one.select("_row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

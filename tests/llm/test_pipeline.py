@@ -28,3 +28,13 @@ def test_documents_are_packed_in_their_mixed_order(spark, tokenizer):
     assert [r["doc_id"] for r in stored.collect()] != [r["doc_id"] for r in mixed]
     packed = corpus_pipeline.pack_into_sequences(spark, stored, "").collect()
     assert [r["doc_id"] for r in sorted(packed, key=lambda r: r["sequence_id"])] == [r["doc_id"] for r in mixed]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(5)
+    first, second, third = (" ".join(rng.choices("abcdefgh", k=300)) for _ in range(3))  # made-up texts
+    texts = [(1, first), (1, first), (1, second), (2, first + " a"), (3, third), (3, first), (4, third)]
+    docs = spark.createDataFrame([(i, text, "en", f"s{k}", False, len(text)) for k, (i, text) in enumerate(texts)], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["source"]) for r in kept.collect()) == [(1, "s0"), (1, "s2"), (3, "s4")]
