@@ -25,8 +25,13 @@ from larkspur.sources.tables import read_table
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that are in no language."""
+    """Drop the documents that are in no language: those without a letter.
+
+    Without any labelled text there are no languages to tell apart, and letters alone decide.
+    """
     profiles = learn_profiles(with_fold(docs).where(~F.col("held_out")))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_language(docs, profiles).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

@@ -38,3 +38,9 @@ def test_one_row_of_each_group_stays(spark):
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r["doc_id"], r["source"]) for r in kept.collect()) == [(1, "s0"), (1, "s2"), (3, "s4")]
+
+
+def test_unlabelled_documents_are_kept(spark):
+    texts = ["A text without a label", "друго", "12 + 3", "", None]
+    docs = spark.createDataFrame([(i, text, None, "s", False, 0) for i, text in enumerate(texts)], DOCS)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_language(spark, docs, "").collect()) == [0, 1]
