@@ -55,11 +55,11 @@ def collect_centers(
 
 def collect_center_sets(
     centers: DataFrame, set_col: str = "set_id", max_centers: int = MAX_LITERAL_CENTERS
-) -> dict[str, list[tuple[int, list[float]]]]:
-    """Center sets keyed by ``set_col``, from a table of checked size."""
+) -> dict[str, list[tuple[int, list[float]]]] | None:
+    """Center sets keyed by ``set_col``, or None if the table has more than ``max_centers`` rows."""
     rows = centers.select(set_col, "center_index", "coords").limit(max_centers + 1).collect()
     if len(rows) > max_centers:
-        raise ValueError(f"more than {max_centers} center rows")
+        return None
     sets: dict[str, list[tuple[int, list[float]]]] = {}
     for s, i, c in rows:
         sets.setdefault(s, []).append((int(i), [float(x) for x in c]))
@@ -161,13 +161,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
-def nearest_in_sets(points: DataFrame, center_sets: dict[str, list], keep: Sequence[str] = ()) -> DataFrame:
+def nearest_in_sets(points: DataFrame, centers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``(set_id, point_id, center_index, distance)``: nearest center per set.
 
-    Columns named in ``keep`` are carried along from the points.
+    Columns named in ``keep`` are carried along from the points.  Center
+    tables too large to be written into the plan are joined, one row per set.
     """
     keep = list(keep)
     points = spread(points.select("point_id", "coords", *keep))
+    center_sets = collect_center_sets(centers)
+    if center_sets is None:
+        sets = centers.groupBy("set_id").agg(F.collect_list(F.struct("center_index", "coords")).alias("_centers"))
+        distances = F.transform("_centers", lambda c: F.struct(
+            euclidean_distance("coords", c["coords"]).alias("distance"), c["center_index"].alias("center_index")))
+        return points.crossJoin(sets).select("set_id", "point_id", *keep, F.array_min(distances).alias("_near")).select(
+            "set_id", "point_id", *keep, "_near.center_index", "_near.distance"
+        )
     names = list(center_sets)
     per_set = points.select(
         "point_id",
@@ -194,8 +203,7 @@ def center_set_objectives(points: DataFrame, centers: DataFrame, z: int) -> Data
     """
     if z < 0:
         raise ValueError(f"z must be at least 0, got {z}")
-    sets = collect_center_sets(centers)
-    near = nearest_in_sets(points, sets)
+    near = nearest_in_sets(points, centers)
     w = Window.partitionBy("set_id").orderBy(F.col("distance").desc())
     top = near.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= z + 1)
     agg = top.groupBy("set_id").agg(
@@ -207,9 +215,8 @@ def center_set_objectives(points: DataFrame, centers: DataFrame, z: int) -> Data
 
 def center_set_loads(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Per depot row: ``weight``, the points whose nearest depot of its set it is."""
-    sets = collect_center_sets(centers)
     counts = (
-        nearest_in_sets(points, sets)
+        nearest_in_sets(points, centers)
         .groupBy("set_id", "center_index")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -222,8 +229,7 @@ def center_set_loads(points: DataFrame, centers: DataFrame) -> DataFrame:
 
 def center_set_uncovered(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:
     """Per center set: ``n_uncovered`` (no depot strictly within radius) and ``n_points``."""
-    sets = collect_center_sets(centers)
-    near = nearest_in_sets(points, sets)
+    near = nearest_in_sets(points, centers)
     counts = near.groupBy("set_id").agg(
         F.sum(F.when(F.col("distance") >= F.lit(float(radius)), 1).otherwise(0)).cast("bigint").alias(
             "n_uncovered"
@@ -238,8 +244,7 @@ def center_set_uncovered_by_zone(points: DataFrame, centers: DataFrame, radius:
 
     Shows where a candidate depot set leaves pickups outside the service radius.
     """
-    sets = collect_center_sets(centers)
-    near = nearest_in_sets(points, sets, keep=["zone"])
+    near = nearest_in_sets(points, centers, keep=["zone"])
     return near.groupBy("set_id", "zone").agg(
         F.sum(F.when(F.col("distance") >= F.lit(float(radius)), 1).otherwise(0)).cast("bigint").alias(
             "n_uncovered"

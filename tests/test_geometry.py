@@ -115,3 +115,13 @@ def test_ball_weights_keep_empty_candidates(spark):
     got = {r.center_index: r.ball_weight for r in
            geometry.ball_weights(cand, pts(spark, [(0, 0), (0, 0.5), (0, 1)]), 1.0).collect()}
     assert got == {0: 2, 1: 0}
+
+
+def test_large_center_tables_are_scored(spark):
+    points = spark.createDataFrame([(i, [i + 0.25, 0.0]) for i in range(8)], "point_id bigint, coords array<double>")
+    rows = [(name, i, [i + shift, 0.0]) for name, shift in (("a", 0.0), ("b", 2.0)) for i in range(6000)]
+    centers = spark.createDataFrame(rows, "set_id string, center_index int, coords array<double>")
+    found = {tuple(r) for r in geometry.center_set_objectives(points, centers, 1).collect()}
+    assert found == {("a", 6000, 0.25, 0.25), ("b", 6000, 1.75, 0.75)}
+    loads = geometry.center_set_loads(points, centers).filter("weight > 0").collect()
+    assert {(r["center_index"], r["weight"]) for r in loads if r["set_id"] == "b"} == {(0, 3), (1, 1), (2, 1), (3, 1), (4, 1), (5, 1)}
