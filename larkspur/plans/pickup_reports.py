@@ -274,7 +274,7 @@ WITH body AS (
   SELECT *, len(f) AS n,
          list_bool_and(list_transform(f, lambda s:
             regexp_full_match(s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-            OR regexp_full_match(lower(s), '[+-]?(nan|inf|infinity)'))) AS numeric,
+            OR regexp_full_match(s, '[+-]?(NaN|Infinity)'))) AS numeric,
          list_transform(f, lambda s: TRY_CAST(s AS DOUBLE)) AS v
   FROM fields
 )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larkspur.operators import retail
+from larkspur.operators import retail, shared_buyers
 from larkspur.sources.tables import read_table
 
 
@@ -55,6 +55,11 @@ def purchase_counts_by_country_report(spark: SparkSession, tables_dir: str) -> D
     return retail.purchase_counts_by_country(_sales(spark, tables_dir))
 
 
+def also_bought_report(spark: SparkSession, tables_dir: str, h: int = 5) -> DataFrame:
+    """For every product, the products whose buyers overlap most with its own."""
+    return shared_buyers.also_bought(_sales(spark, tables_dir), h)
+
+
 def top_products_described_report(
     spark: SparkSession, tables_dir: str, h: int = 10, country: str = "all"
 ) -> DataFrame:
@@ -169,3 +174,21 @@ SELECT month,
 FROM ({PRODUCT_POPULARITY_BY_MONTH_SQL}) AS pop
 QUALIFY rank <= 10
 """
+
+ALSO_BOUGHT_5_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT product_id, customer_id FROM invoice_lines WHERE quantity > 0 AND customer_id IS NOT NULL
+), sizes AS (
+  SELECT product_id, count(*) AS n FROM pairs GROUP BY product_id
+), shared AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_buyers
+  FROM pairs AS a JOIN pairs AS b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+  GROUP BY a.product_id, b.product_id
+), scored AS (
+  SELECT s.*, s.shared_buyers / CAST(x.n + y.n - s.shared_buyers AS DOUBLE) AS similarity
+  FROM shared AS s JOIN sizes AS x ON x.product_id = s.product_id JOIN sizes AS y ON y.product_id = s.other_product_id
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_product_id) AS INTEGER) AS rank FROM scored
+)
+SELECT product_id, rank, other_product_id, shared_buyers, similarity FROM ranked WHERE rank <= 5
+"""

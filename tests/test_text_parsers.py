@@ -82,6 +82,12 @@ def test_point_line_checks(spark):
     assert parsed[10].coords == [-150.0, 0.5]
 
 
+def test_only_two_words_are_non_finite(spark):
+    texts = ["nan,1", "inf,1", "NaN,1", "-Infinity,1", "+NaN,x", "INFINITY,1", "NAN,1", "1,infinity", "NaN"]
+    parsed = [r.reason for r in point_text.parse_point_lines(lines(spark, texts)).orderBy("line_no").collect()]
+    assert parsed == ["number", "number", "non_finite", "non_finite", "number", "number", "number", "number", "non_finite"]
+
+
 def test_point_ids_follow_file_then_line(spark, monkeypatch):
     monkeypatch.setattr(point_text, "BLOCK_LINES", 2)
     rows = [("b.txt", 1, "1,1"), ("a.txt", 3, "3,3"), ("a.txt", 1, "1,1"), ("a.txt", 2, "bad"),
