@@ -2,8 +2,9 @@
 
 Points are DataFrames with ``point_id`` (long) and ``coords``
 (``array<double>``).  Centers are small DataFrames with ``center_index`` and
-``coords``; they are collected behind a size check and written into the plan
-as literals, so the points are scanned once and never shuffled to meet them.
+``coords``.  Few of them are collected and written into the plan as literals, so
+the points are scanned once and never shuffled to meet them; more are joined over
+a grid (:func:`nearest_by_grid`).  Both ways give the same answer.
 
 Range (radius) joins never become nested loops: both sides are placed on a
 grid whose cells are slightly wider than the radius, one side is copied to
@@ -24,9 +25,10 @@ from larkspur.functions.distance import (
     euclidean_distance,
     nearest_center,
 )
+from larkspur.session import new_output_path, work_dir, write_table
 
-# The most center rows that are collected into a query plan as literals.
-MAX_LITERAL_CENTERS = 10_000
+# The most center rows that are collected into a query plan as literals; more are joined.
+MAX_LITERAL_CENTERS = 500
 
 # Cells are this much wider than the radius, so rounding in the cell
 # arithmetic can never place two points closer than the radius two cells apart.
@@ -36,21 +38,15 @@ DEFAULT_DIM = 2
 
 
 def collect_centers(
-    centers: DataFrame, index_col: str = "center_index", coords_col: str = "coords",
-    max_centers: int = MAX_LITERAL_CENTERS,
-) -> list[tuple[int, list[float]]]:
-    """``(center_index, coords)`` pairs of a center table of checked size."""
+    centers: DataFrame, index_col: str = "center_index", coords_col: str = "coords", max_centers: int = MAX_LITERAL_CENTERS,
+) -> list[tuple[int, list[float]]] | None:
+    """``(center_index, coords)`` pairs of a center table, or None if it has more than ``max_centers`` rows."""
     rows = centers.select(index_col, coords_col).limit(max_centers + 1).collect()
     if len(rows) > max_centers:
-        raise ValueError(
-            f"more than {max_centers} centers; center sets this large are not written into plans"
-        )
-    out = []
-    for r in rows:
-        if r[1] is None:
-            raise ValueError("a center has NULL coordinates")
-        out.append((int(r[0]), [float(x) for x in r[1]]))
-    return sorted(out)
+        return None
+    if any(r[1] is None for r in rows):
+        raise ValueError("a center has NULL coordinates")
+    return sorted((int(r[0]), [float(x) for x in r[1]]) for r in rows)
 
 
 def collect_center_sets(
@@ -71,6 +67,44 @@ def distance_to_point(points: DataFrame, site: Sequence[float]) -> DataFrame:
     return points.select("point_id", distance_to_site("coords", site).alias("distance"))
 
 
+def nearest_by_grid(points: DataFrame, centers: DataFrame, keys: Sequence[str] = (), dim: int = DEFAULT_DIM) -> DataFrame:
+    """``points`` with the ``distance`` and ``center_index`` of the nearest of any number of centers.
+
+    Points meet the centers of their own grid cell and its neighbours.  A center
+    found closer than the side of a cell is the nearest one; points without
+    one go on to cells of twice the side, which few of them need more than once or
+    twice.  Ties go to the lower index.  Rows only meet where ``keys`` are equal;
+    points without any center there are left out.
+    """
+    keys = list(keys)
+    work_dir(points.sparkSession)
+    sites = centers.groupBy(*keys, "coords").agg(F.min("center_index").alias("center_index")).persist()
+    reach = sites.groupBy(*keys).agg(F.count("*").alias("n"), *[
+        (F.max(F.get("coords", i)) - F.min(F.get("coords", i))).alias(f"w{i}") for i in range(min(dim, 2))
+    ]).agg(F.max("n"), *[F.max(f"w{i}") for i in range(min(dim, 2))]).first()
+    side = max([w / (reach[0] or 1) ** (1 / min(dim, 2)) for w in reach[1:] if w] or [1.0])
+    least = F.min(F.struct("distance", "center_index")).alias("_near")
+    waiting = points.join(sites.select(*keys).distinct(), keys, "left_semi") if keys else points
+    waiting = waiting.withColumn("_row", F.struct(*points.columns)).select(*keys, "coords", "_row")
+    found = None
+    while sites.head(1):
+        x, y = grid_cell("coords", side * CELL_SLACK, dim)
+        steps = F.array(*[F.lit(step) for step in (-1, 0, 1)])
+        around = sites.withColumn("_dx", F.explode(steps)).withColumn("_dy", F.explode(steps if dim > 1 else F.array(F.lit(0))))
+        around = around.select(*keys, F.col("coords").alias("_site"), "center_index", (x + F.col("_dx")).alias("_cx"), (y + F.col("_dy")).alias("_cy"))
+        places = waiting.select(*keys, "coords").distinct().withColumn("_cx", x).withColumn("_cy", y)
+        near = places.join(around, [*keys, "_cx", "_cy"]).withColumn("distance", euclidean_distance("coords", "_site", dim)).groupBy(*keys, "coords").agg(least)
+        met = waiting.join(near.where(F.col("_near.distance") < side), [*keys, "coords"], "left").checkpoint()
+        done = met.where("_near IS NOT NULL").select("_row.*", "_near.*")
+        found = done if found is None else found.unionByName(done)
+        waiting = met.where("_near IS NULL").select(*keys, "coords", "_row")
+        if waiting.isEmpty():
+            break
+        side *= 2
+    sites.unpersist()
+    return points.limit(0).select("*", F.lit(0.0).alias("distance"), F.lit(0).alias("center_index")) if found is None else found
+
+
 def assign_to_centers(points: DataFrame, centers: DataFrame | list) -> DataFrame:
     """``(point_id, center_index, distance)`` of each point's nearest center.
 
@@ -78,6 +112,8 @@ def assign_to_centers(points: DataFrame, centers: DataFrame | list) -> DataFrame
     already collected list of ``(center_index, coords)``.
     """
     cs = centers if isinstance(centers, list) else collect_centers(centers)
+    if cs is None:
+        return nearest_by_grid(points.select("point_id", "coords"), centers).select("point_id", "center_index", "distance")
     near = nearest_center("coords", cs)
     return points.select(
         "point_id",
@@ -88,21 +124,17 @@ def assign_to_centers(points: DataFrame, centers: DataFrame | list) -> DataFrame
 
 def center_weights(points: DataFrame, centers: DataFrame) -> DataFrame:
     """``(center_index, weight)``: points nearest to each center, zeros kept."""
-    cs = collect_centers(centers)
-    counts = assign_to_centers(points, cs).groupBy("center_index").agg(F.count(F.lit(1)).alias("n"))
+    counts = assign_to_centers(points, centers).groupBy("center_index").agg(F.count(F.lit(1)).alias("n"))
     idx = centers.select("center_index").distinct()
-    return idx.join(F.broadcast(counts), "center_index", "left").select(
+    return idx.join(counts, "center_index", "left").select(
         "center_index", F.coalesce("n", F.lit(0)).cast("bigint").alias("weight")
     )
 
 
 def uncovered_points(points: DataFrame, centers: DataFrame | list, radius: float) -> DataFrame:
     """Points with no center strictly closer than ``radius``."""
-    cs = centers if isinstance(centers, list) else collect_centers(centers)
-    if not cs:
-        return points.select("point_id")
-    near = nearest_center("coords", cs)
-    return points.filter(near["distance"] >= F.lit(float(radius))).select("point_id")
+    far = F.col("distance").isNull() | (F.col("distance") >= F.lit(float(radius)))
+    return assign_to_centers(points, centers).filter(far).select("point_id")
 
 
 def find_outliers(points: DataFrame, centers: DataFrame | list, z: int) -> DataFrame:
@@ -127,10 +159,7 @@ def kth_largest_distance(distances: DataFrame, z: int, col: str = "distance") ->
 
 def kcenter_objective(points: DataFrame, centers: DataFrame | list, z: int) -> DataFrame:
     """``objective``: the (z+1)-th largest nearest-center distance (unweighted)."""
-    cs = centers if isinstance(centers, list) else collect_centers(centers)
-    if not cs:
-        return points.sparkSession.range(1).select(F.lit(None).cast("double").alias("objective"))
-    return kth_largest_distance(assign_to_centers(points, cs), z)
+    return kth_largest_distance(assign_to_centers(points, centers), z)
 
 
 def approx_kcenter_objective(
@@ -171,12 +200,9 @@ def nearest_in_sets(points: DataFrame, centers: DataFrame, keep: Sequence[str] =
     points = spread(points.select("point_id", "coords", *keep))
     center_sets = collect_center_sets(centers)
     if center_sets is None:
-        sets = centers.groupBy("set_id").agg(F.collect_list(F.struct("center_index", "coords")).alias("_centers"))
-        distances = F.transform("_centers", lambda c: F.struct(
-            euclidean_distance("coords", c["coords"]).alias("distance"), c["center_index"].alias("center_index")))
-        return points.crossJoin(sets).select("set_id", "point_id", *keep, F.array_min(distances).alias("_near")).select(
-            "set_id", "point_id", *keep, "_near.center_index", "_near.distance"
-        )
+        # The result has a row for each set and point, so each point is copied once for each set.
+        copies = points.crossJoin(F.broadcast(centers.select("set_id").distinct()))
+        return nearest_by_grid(copies, centers, ["set_id"]).select("set_id", "point_id", *keep, "center_index", "distance")
     names = list(center_sets)
     per_set = points.select(
         "point_id",
@@ -213,6 +239,44 @@ def center_set_objectives(points: DataFrame, centers: DataFrame, z: int) -> Data
     return sizes.join(agg, "set_id", "left").select("set_id", "n_centers", "max_distance", "objective")
 
 
+def closure_impact(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
+    """Per center row, what its closure alone does: ``n_moved``, ``objective_before`` and ``objective_after``.
+
+    ``n_moved`` counts the points nearest to it.  The objectives are the
+    (z+1)-th largest distance to the nearest center of the set, with and without
+    it.  One pass finds the two nearest centers of every point and set: without its
+    center a point has the second distance, and all other points keep the first.
+    Of both, only the z+1 largest of each center can matter.
+    """
+    if z < 0:
+        raise ValueError(f"z must be at least 0, got {z}")
+    sets = centers.groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("center_index", "coords"))).alias("_centers"))
+    distances = F.transform("_centers", lambda c: euclidean_distance("coords", c["coords"], DEFAULT_DIM))
+    measured = spread(points.select("coords")).crossJoin(F.broadcast(sets)).select("set_id", "_centers", distances.alias("_all"))
+    first = (F.array_position("_all", F.array_min("_all")) - 1).cast("int")
+    placed = measured.withColumn("_at", first)
+    others = F.filter("_all", lambda d, i: i != F.col("_at"))
+    pairs = placed.select("set_id", F.get("_centers.center_index", F.col("_at")).alias("center_index"), F.inline(F.array(
+        F.struct(F.lit(False).alias("second"), F.array_min("_all").alias("distance")),
+        F.struct(F.lit(True).alias("second"), F.array_min(others).alias("distance")),
+    )))
+    pairs = write_table(pairs, new_output_path(points.sparkSession, "two-nearest"))
+    moved = pairs.where("NOT second").groupBy("set_id", "center_index").agg(F.count("*").alias("n_moved"))
+    farthest = Window.partitionBy("set_id", "center_index", "second").orderBy(F.desc("distance"))
+    top = pairs.where("distance IS NOT NULL").withColumn("_rank", F.row_number().over(farthest)).where(F.col("_rank") <= z + 1).drop("_rank")
+    closed = centers.select("set_id", F.col("center_index").alias("closed"))
+    kept = closed.join(top.withColumnRenamed("center_index", "_own"), "set_id").select("set_id", "closed", "distance", "second", (F.col("_own") == F.col("closed")).alias("own"))
+    ways = kept.select("set_id", "closed", "distance", F.explode(F.array(
+        F.when(~F.col("second"), "before"), F.when(F.col("second") == F.col("own"), "after"))).alias("when")).where("when IS NOT NULL")
+    ranked = ways.withColumn("_rank", F.row_number().over(Window.partitionBy("set_id", "closed", "when").orderBy(F.desc("distance"))))
+    objectives = ranked.where(F.col("_rank") <= z + 1).groupBy("set_id", F.col("closed").alias("center_index")).agg(
+        F.min(F.when(F.col("when") == "before", F.col("distance"))).alias("objective_before"),
+        F.min(F.when(F.col("when") == "after", F.col("distance"))).alias("objective_after"),
+    )
+    return centers.select("set_id", "center_index").join(moved, ["set_id", "center_index"], "left").join(objectives, ["set_id", "center_index"], "left").select(
+        "set_id", "center_index", F.coalesce("n_moved", F.lit(0).cast("long")).alias("n_moved"), "objective_before", "objective_after")
+
+
 def center_set_loads(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Per depot row: ``weight``, the points whose nearest depot of its set it is."""
     counts = (

@@ -8,12 +8,13 @@ no step holds a group's points in one task.
 - Farthest-first traversal: one job per pick.  Each point's distance to its
   nearest pick so far is recomputed from the broadcast pick list, and the
   farthest point per group is a partial ``max`` aggregate.
-- Greedy cover for one radius guess: per pick, one job for the uncovered
-  weight and one grid radius join for the ball weights of all candidates.
+- Greedy cover for one radius guess: per pick, a grid bounds the ball weights of
+  all candidates (:mod:`larkspur.operators.ball_bounds`), and exact distances are
+  taken only where a bound reaches the best weight that is certain.
 - Radius search: starts at the initial radius and doubles.  A guess is
   skipped when even ``k`` balls of the covering radius, each as heavy as the
-  heaviest one, could not leave at most ``z`` uncovered; this bound costs one
-  job instead of a whole greedy run and never changes the answer.
+  heaviest one may be, could not leave at most ``z`` uncovered; this never
+  changes the answer.
 - The distributed (coreset) solver: round one is farthest-first per bucket,
   round two runs the NumPy kernel on the combined coreset, whose size is
   bounded by ``num_buckets * (k+z+1)``.
@@ -38,10 +39,10 @@ from pyspark.sql import types as T
 
 from larkspur.functions.distance import UNROLL_CENTERS, euclidean_distance, nearest_center
 from larkspur.operators import geometry, kernels
+from larkspur.operators.ball_bounds import ball_bounds, ball_cells, cells_around, heaviest_ball_at_most, reaches
 from larkspur.session import work_dir
 
 DEFAULT_DIM = 2
-CELL_SLACK = geometry.CELL_SLACK
 COORDS_TYPE = T.ArrayType(T.DoubleType())
 
 
@@ -282,10 +283,9 @@ def farthest_first_summary(points: DataFrame, k: int, dim: int = DEFAULT_DIM) ->
     """One row ``(k, n_centers, radius)``: farthest-first centers and the largest
     distance from any point to its nearest center."""
     centers = farthest_first(points, k, dim)
-    cs = geometry.collect_centers(centers)
-    radius = geometry.assign_to_centers(points, cs).agg(F.max("distance").alias("radius"))
+    radius = geometry.assign_to_centers(points, centers).agg(F.max("distance").alias("radius"))
     return radius.select(
-        F.lit(k).cast("int").alias("k"), F.lit(len(cs)).cast("int").alias("n_centers"), "radius"
+        F.lit(k).cast("int").alias("k"), F.lit(centers.count()).cast("int").alias("n_centers"), "radius"
     )
 
 
@@ -416,33 +416,6 @@ def weighted_locations(
     )
 
 
-def _radius_pairs_by_group(left: DataFrame, right: DataFrame, dim: int) -> DataFrame:
-    """Pairs of rows of one group closer than that group's radius ``_r``.
-
-    Both sides carry ``_g``, ``_r`` and coordinate columns ``_c0, _c1, ...``;
-    the grid cell follows the group's own radius.  Left columns keep their
-    names, right columns are prefixed ``r``.
-    """
-
-    def cells() -> list[Column]:
-        cell = F.col("_r") * F.lit(CELL_SLACK)
-        cx = F.floor(F.col("_c0") / cell).cast("bigint")
-        cy = F.floor(F.col("_c1") / cell).cast("bigint") if dim >= 2 else F.lit(0).cast("bigint")
-        return [cx, cy]
-
-    lx, ly = cells()
-    l = left.select("*", lx.alias("_cx"), ly.alias("_cy"))
-    rx, ry = cells()
-    offsets = [(dx, dy) for dx in (-1, 0, 1) for dy in ((-1, 0, 1) if dim >= 2 else (0,))]
-    neighbours = F.array(*[F.struct((rx + dx).alias("_cx"), (ry + dy).alias("_cy")) for dx, dy in offsets])
-    rcols = [c for c in right.columns if c not in ("_g", "_r")]
-    r = right.select("_g", *[F.col(c).alias("r" + c) for c in rcols], F.explode(neighbours).alias("_cell")).select(
-        "_g", *["r" + c for c in rcols], "_cell._cx", "_cell._cy"
-    )
-    joined = l.join(r, ["_g", "_cx", "_cy"])
-    return joined.filter(_dist_cols(dim, "", "r") < F.col("_r")).drop("_cx", "_cy")
-
-
 class _Search:
     """Driver-side state of the radius search of one group (a few scalars and <= k picks)."""
 
@@ -465,6 +438,48 @@ def _group_value(values: dict[str, float]) -> Column:
     return F.element_at(lookup, F.col("_g"))
 
 
+# Cell diagonal, as a share of the radius, of the grid that bounds ball weights.
+PICK_DETAIL = 0.05
+
+
+def _heaviest_balls(table: DataFrame, radii: dict[str, float], ball_f: float, alpha: float | None, dim: int) -> DataFrame:
+    """``(_g, b)``: the pick of each group with the uncovered weight ``bw`` of its ball, its ``neg_id`` and coordinates.
+
+    Exact distances are taken only for the locations of cells whose upper bound
+    reaches the best lower bound, and only to the cells on the rim of their balls.
+    ``alpha`` allows for nearly the heaviest ball: then any location of the cell
+    with the largest upper bound will do, since its ball reaches ``2 * alpha``
+    radii further than the bound.
+    """
+    cs = coord_cols(dim)
+    detail = PICK_DETAIL if alpha is None else alpha * (1 - 1e-6)
+    radius = _group_value({g: (ball_f if alpha is None else 1.0) * r for g, r in radii.items()})
+    rows = table.withColumn("_r", radius).filter(F.col("_r").isNotNull()).withColumn("weight", F.when(F.col("_cov"), 0).otherwise(F.col("weight")))
+    bounds = ball_bounds(rows, detail, dim).persist(StorageLevel.MEMORY_AND_DISK)
+    best = bounds.groupBy("_g").agg(F.max("at_least").alias("least"), F.max(F.struct("at_most", "_x", "_y")).alias("top")).collect()
+    x, y = ball_cells(F.col("_r"), detail, dim)
+    placed = rows.withColumn("_x", x).withColumn("_y", y)
+    pick = F.max(F.struct("bw", (-F.col("point_id")).alias("neg_id"), *cs)).alias("b")
+    if alpha is not None:
+        top_x, top_y = (_group_value({r["_g"]: r["top"][c] for r in best}) for c in ("_x", "_y"))
+        chosen = placed.filter((F.col("_x") == top_x) & (F.col("_y") == top_y)).groupBy("_g").agg(F.min(F.struct("point_id", *cs)).alias("_p"))
+        sites = {r["_g"]: (r["_p"]["point_id"], [r["_p"][c] for c in cs]) for r in chosen.collect()}
+        ball = _group_value({g: ball_f * r for g, r in radii.items()})
+        near = _dist_to_group_site({g: site for g, (_, site) in sites.items()}, dim) < ball
+        weights = rows.groupBy("_g").agg(F.sum(F.when(near, F.col("weight")).otherwise(0)).alias("bw"))
+        known = table.sparkSession.createDataFrame([(g, i, *site) for g, (i, site) in sites.items()], ", ".join(["_g string", "point_id bigint", *[f"{c} double" for c in cs]]))
+        return weights.join(known, "_g").groupBy("_g").agg(pick)
+    leading = bounds.filter(F.col("at_most") >= _group_value({r["_g"]: r["least"] for r in best}))
+    rim = cells_around(leading.select("_g", "_x", "_y"), *reaches(detail, dim), dim)
+    open_sites = placed.filter("weight > 0").select("_g", F.col("_x").alias("_nx"), F.col("_y").alias("_ny"), "weight", *[F.col(c).alias("r" + c) for c in cs])
+    around = open_sites.join(rim, ["_g", "_nx", "_ny"]).drop("_nx", "_ny")
+    candidates = placed.select("_g", "_x", "_y", "_r", "point_id", *cs).join(leading.select("_g", "_x", "_y", "at_least"), ["_g", "_x", "_y"])
+    on_rim = candidates.join(around, ["_g", "_x", "_y"], "left")
+    added = F.sum(F.when(_dist_cols(dim) < F.col("_r"), F.col("weight")).otherwise(0))
+    weights = on_rim.groupBy("_g", "point_id", *cs, "at_least").agg(added.alias("_added")).withColumn("bw", F.col("at_least") + F.col("_added"))
+    return weights.groupBy("_g").agg(pick)
+
+
 def _greedy_search(
     locs: DataFrame,
     k: int,
@@ -472,21 +487,29 @@ def _greedy_search(
     alpha: float,
     dim: int,
     fixed_radius: float | None = None,
+    factors: tuple[float, float] | None = None,
+    nearly: bool = False,
 ) -> dict[str, _Search]:
     """Radius search with greedy covers for every group ``_g`` of locations.
 
     ``locs`` has ``_g, point_id, coords, weight``.  The loop table keeps each
     location's covered flag for its group's current guess; a new pick sets
     the flags of the locations within the cover radius (one distance per row),
-    and a new guess clears them.  Each step is one action that returns, per
-    group, the uncovered weight and the candidate with the heaviest ball over
-    the uncovered locations.  With ``fixed_radius`` only one greedy cover per
-    group is run at that radius.
+    and a new guess clears them.  Each step first bounds the ball weights of all
+    locations cell by cell; exact distances are taken only for candidates whose
+    bound reaches the heaviest ball that is certain.  With ``nearly`` the
+    candidates are those of one cell, of which each holds at least as much within
+    the ball radius as any location within the guess itself.
+
+    With ``fixed_radius`` only one greedy cover per group is run at that radius.
+    ``factors`` are the ball and cover radius in units of the guess.  Locations
+    whose column ``covered`` is true are covered from the start of every guess.
     """
-    spark = locs.sparkSession
-    ball_f, cover_f = 1 + 2 * alpha, 3 + 4 * alpha
+    ball_f, cover_f = factors or (1 + 2 * alpha, 3 + 4 * alpha)
     cs = coord_cols(dim)
-    base = spread(locs.select("_g", "point_id", *_split_coords("coords", dim), "weight"))
+    covered_at_first = F.col("covered") if "covered" in locs.columns else F.lit(False)
+    sites = locs.select("_g", "point_id", *_split_coords("coords", dim), "weight", covered_at_first.alias("_pre"))
+    base = sites.repartition(max(locs.sparkSession.sparkContext.defaultParallelism, int(locs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     stats = base.groupBy("_g").agg(
         F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n"), F.min(F.struct("point_id", *cs)).alias("s")
     ).collect()
@@ -515,7 +538,7 @@ def _greedy_search(
         return states
 
     live = [g for g, st in states.items() if not st.done]
-    table = _LoopTable(base.filter(F.col("_g").isin(live)).withColumn("_cov", F.lit(False)))
+    table = _LoopTable(base.filter(F.col("_g").isin(live)).withColumn("_cov", F.col("_pre")))
     try:
         while True:
             live = [g for g, st in states.items() if not st.done]
@@ -525,14 +548,7 @@ def _greedy_search(
             if bounded:
                 side = table.df.withColumn("_r", _group_value({g: cover_f * st.r for g, st in bounded.items()}))
                 side = side.filter(F.col("_r").isNotNull())
-                pairs = _radius_pairs_by_group(
-                    side.select("_g", "_r", "point_id", *cs), side.select("_g", "_r", *cs, "weight"), dim
-                )
-                heaviest = {
-                    r["_g"]: float(r["m"])
-                    for r in pairs.groupBy("_g", "point_id").agg(F.sum("rweight").alias("bw"))
-                    .groupBy("_g").agg(F.max("bw").alias("m")).collect()
-                }
+                heaviest = {r["_g"]: float(r["at_most"]) for r in heaviest_ball_at_most(side, dim).collect()}
                 for g, st in bounded.items():
                     if st.total - k * heaviest.get(g, 0.0) > z:
                         st.r *= 2
@@ -549,20 +565,8 @@ def _greedy_search(
             )
             result = totals
             if picking:
-                radius = _group_value({g: ball_f * st.r for g, st in picking.items()})
-                cand = table.df.withColumn("_r", radius).filter(F.col("_r").isNotNull())
-                pts = open_rows.withColumn("_r", radius).filter(F.col("_r").isNotNull())
-                pairs = _radius_pairs_by_group(
-                    cand.select("_g", "_r", "point_id", *cs), pts.select("_g", "_r", *cs, "weight"), dim
-                )
-                best = (
-                    pairs.groupBy("_g", "point_id", *cs)
-                    .agg(F.sum("rweight").alias("bw"))
-                    .groupBy("_g")
-                    .agg(F.max(F.struct("bw", (-F.col("point_id")).alias("neg_id"), *cs)).alias("b"))
-                    .select("_g", F.lit("b").alias("kind"), F.col("b.bw").cast("double").alias("v"),
-                            "b.neg_id", *[F.col("b." + c).alias(c) for c in cs])
-                )
+                picks = _heaviest_balls(table.df, {g: st.r for g, st in picking.items()}, ball_f, alpha if nearly else None, dim)
+                best = picks.select("_g", F.lit("b").alias("kind"), F.col("b.bw").cast("double").alias("v"), "b.neg_id", *[F.col("b." + c).alias(c) for c in cs])
                 result = totals.unionByName(best)
             rows = result.collect()
             table.settle()
@@ -603,9 +607,9 @@ def _greedy_search(
                 cover = _group_value({g: cover_f * states[g].r for g in new_picks})
                 covered = covered | F.coalesce(_dist_to_group_site(new_picks, dim) < cover, F.lit(False))
             if reset:
-                covered = F.when(F.col("_g").isin(reset), F.lit(False)).otherwise(covered)
+                covered = F.when(F.col("_g").isin(reset), F.col("_pre")).otherwise(covered)
             table.replace(
-                table.df.filter(F.col("_g").isin(live)).select("_g", "point_id", *cs, "weight", covered.alias("_cov"))
+                table.df.filter(F.col("_g").isin(live)).select("_g", "point_id", *cs, "weight", "_pre", covered.alias("_cov"))
             )
     finally:
         table.close()
@@ -616,6 +620,57 @@ def _check_finite(r: float) -> None:
         raise ArithmeticError("radius search did not converge")
 
 
+def expansion_sites(points: DataFrame, centers: DataFrame, n_sites: int, radius: float, dim: int = DEFAULT_DIM) -> DataFrame:
+    """``(site_rank, point_id, coords, newly_served, still_unserved)``: where to open the next sites.
+
+    A point is served when a center or a chosen site lies strictly within
+    ``radius``.  Each time the point with the most unserved points that near is
+    chosen, ties to the lowest id, whether it is served itself or not; this stops
+    after ``n_sites`` sites or when every point is served.
+    """
+    if n_sites < 1:
+        raise ValueError(f"n_sites must be at least 1, got {n_sites}")
+    spark = points.sparkSession
+    locs = weighted_locations(points)
+    unserved = geometry.uncovered_points(locs, centers, radius).withColumn("_open", F.lit(True))
+    locs = locs.join(unserved, "point_id", "left").withColumn("covered", F.col("_open").isNull()).drop("_open").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = _greedy_search(locs, n_sites, 0, 0.0, dim, fixed_radius=radius, factors=(1.0, 1.0)).get("")
+    finally:
+        locs.unpersist()
+    rows = [
+        (i, p["point_id"], p["coords"], int(p["ball_weight"]), int(p["uncovered_weight"]))
+        for i, p in enumerate(found.picks if found else [], 1)
+    ]
+    return spark.createDataFrame(
+        rows, "site_rank int, point_id bigint, coords array<double>, newly_served bigint, still_unserved bigint")
+
+
+def kcenter_outliers_at_scale(points: DataFrame, k: int, z: int, alpha: float = 0.05, dim: int = DEFAULT_DIM) -> DataFrame:
+    """k-center with ``z`` outliers where each pick is nearly the densest ball.
+
+    As :func:`kcenter_outliers`, but any pick will do whose ball of radius
+    ``(1 + 2 * alpha) * r`` holds at least as much uncovered weight as the
+    heaviest ball of radius ``r``.  Such a pick comes from sums over grid cells;
+    exact distances are taken only for the points of one cell.  One row a pick,
+    with its ``ball_weight`` and the ``uncovered_weight`` after it.
+    """
+    _check_kz(k, z)
+    if alpha <= 0:
+        raise ValueError(f"alpha must be above 0, got {alpha}")
+    locs = weighted_locations(points).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = _greedy_search(locs, k, z, alpha, dim, nearly=True).get("")
+    finally:
+        locs.unpersist()
+    rows = [
+        (i, p["point_id"], int(p["ball_weight"]), int(p["uncovered_weight"]), found.r0, found.r, found.guesses)
+        for i, p in enumerate(found.picks if found else [])
+    ]
+    return points.sparkSession.createDataFrame(
+        rows, "center_index int, point_id bigint, ball_weight bigint, uncovered_weight bigint, initial_radius double, final_radius double, n_guesses int")
+
+
 def greedy_cover(
     points: DataFrame, k: int, radius: float, alpha: float = 0.0, weight_col: str | None = None,
     dim: int = DEFAULT_DIM,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.operators import geometry, kcenter
-from larkspur.plans.pickup_reports import pickups
+from larkspur.plans.pickup_reports import depot_set, pickups
 from larkspur.session import new_output_path, write_table
 from larkspur.sources import point_text
 
@@ -44,6 +44,18 @@ def kcenter_outliers_report(spark: SparkSession, tables_dir: str, k: int = 8, z:
     return kcenter.kcenter_outliers(pickups(spark, tables_dir), k, z, alpha=0.0)
 
 
+def kcenter_outliers_at_scale_report(spark: SparkSession, tables_dir: str, k: int = 8, z: int = 20, alpha: float = 0.05) -> DataFrame:
+    """The sequential solution for tables of any size, each pick being nearly the densest ball."""
+    return kcenter.kcenter_outliers_at_scale(pickups(spark, tables_dir), k, z, alpha)
+
+
+def depot_expansion_plan_report(
+    spark: SparkSession, tables_dir: str, set_id: str = "baseline_8", n_sites: int = 5, radius: float = 0.03
+) -> DataFrame:
+    """Where to open the next depots: each site brings the most unserved pickups within the service radius."""
+    return kcenter.expansion_sites(pickups(spark, tables_dir), depot_set(spark, tables_dir, set_id), n_sites, radius)
+
+
 def kcenter_outliers_by_group_report(
     spark: SparkSession, tables_dir: str, k: int = 4, z: int = 10
 ) -> DataFrame:
@@ -67,8 +79,9 @@ def mr_kcenter_outliers_report(
     return kcenter.mr_kcenter_outliers(pickups(spark, tables_dir), k, z, num_buckets)
 
 
-def _solution_centers(solution: DataFrame) -> list[tuple[int, list[float]]]:
-    return geometry.collect_centers(solution)
+def _solution_centers(solution: DataFrame) -> list[tuple[int, list[float]]] | DataFrame:
+    centers = geometry.collect_centers(solution)
+    return solution if centers is None else centers
 
 
 def kcenter_summary_report(
@@ -78,7 +91,7 @@ def kcenter_summary_report(
     return kcenter.kcenter_summary(pts, kcenter.mr_kcenter_outliers(pts, k, z, num_buckets), z)
 
 
-def solution_assignments(points: DataFrame, centers: list, z: int) -> DataFrame:
+def solution_assignments(points: DataFrame, centers: list | DataFrame, z: int) -> DataFrame:
     """``(point_id, center_index, distance, is_outlier)``: the z farthest are outliers."""
     assigned = geometry.assign_to_centers(points, centers)
     outliers = geometry.find_outliers(points, centers, z).select("point_id", F.lit(True).alias("_out"))

@@ -88,6 +88,11 @@ def approx_kcenter_objective_report(
     )
 
 
+def depot_closure_impact_report(spark: SparkSession, tables_dir: str, z: int = 100) -> DataFrame:
+    """For every depot of every candidate set, what its closure would do."""
+    return geometry.closure_impact(pickups(spark, tables_dir), read_table(spark, tables_dir, "depots"), z)
+
+
 def depot_set_objectives_report(spark: SparkSession, tables_dir: str, z: int = 100) -> DataFrame:
     return geometry.center_set_objectives(pickups(spark, tables_dir), read_table(spark, tables_dir, "depots"), z)
 
@@ -235,6 +240,29 @@ LEFT JOIN (SELECT set_id, max(distance) AS max_distance, min(distance) AS object
            FROM ranked WHERE rn <= 101 GROUP BY set_id) AS r ON r.set_id = s.set_id
 """
 
+DEPOT_CLOSURE_IMPACT_Z100_SQL = f"""
+WITH nearest AS (
+  {_ALL_SETS_NEAREST_SQL}
+), without AS (
+  SELECT c.set_id, c.center_index, p.point_id, min({_dist('p.coords', 'd.coords')}) AS distance
+  FROM depots AS c JOIN depots AS d ON d.set_id = c.set_id AND d.center_index <> c.center_index, pickups AS p
+  GROUP BY c.set_id, c.center_index, p.point_id
+), after AS (
+  SELECT set_id, center_index, min(distance) AS objective FROM (
+    SELECT *, row_number() OVER (PARTITION BY set_id, center_index ORDER BY distance DESC) AS rn FROM without
+  ) WHERE rn <= 101 GROUP BY set_id, center_index
+), before AS (
+  SELECT set_id, min(distance) AS objective FROM (
+    SELECT *, row_number() OVER (PARTITION BY set_id ORDER BY distance DESC) AS rn FROM nearest
+  ) WHERE rn <= 101 GROUP BY set_id
+)
+SELECT d.set_id, d.center_index,
+       (SELECT count(*) FROM nearest AS n WHERE n.set_id = d.set_id AND n.center_index = d.center_index) AS n_moved,
+       b.objective AS objective_before, a.objective AS objective_after
+FROM depots AS d LEFT JOIN before AS b ON b.set_id = d.set_id
+LEFT JOIN after AS a ON a.set_id = d.set_id AND a.center_index = d.center_index
+"""
+
 DEPOT_LOADS_SQL = f"""
 SELECT d.set_id, d.center_index, CAST(count(a.point_id) AS BIGINT) AS weight
 FROM depots AS d LEFT JOIN ({_ALL_SETS_NEAREST_SQL}) AS a

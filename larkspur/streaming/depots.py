@@ -28,6 +28,17 @@ PICKUP_SCHEMA = T.StructType(
 )
 
 
+# A stream carries its centers in its plan, so their number is limited.
+MAX_STREAM_CENTERS = 10_000
+
+
+def _fixed_centers(centers: DataFrame) -> list[tuple[int, list[float]]]:
+    fixed = geometry.collect_centers(centers, max_centers=MAX_STREAM_CENTERS)
+    if fixed is None:
+        raise ValueError(f"a stream takes at most {MAX_STREAM_CENTERS} centers")
+    return fixed
+
+
 def read_pickup_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     files = spark.readStream.schema(PICKUP_SCHEMA).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
     return files.parquet(landing)
@@ -38,7 +49,7 @@ def streaming_depot_assignment(
 ) -> DataFrame:
     """Append ``(point_id, zone, pickup_time, center_index, distance)`` per pickup."""
     out = os.path.join(state_dir, "assignments")
-    near = nearest_center("coords", geometry.collect_centers(centers))
+    near = nearest_center("coords", _fixed_centers(centers))
     assigned = read_pickup_stream(spark, landing, files_per_batch).select(
         "point_id", "zone", "pickup_time",
         near["center_index"].alias("center_index"), near["distance"].alias("distance"),
@@ -58,7 +69,7 @@ def streaming_uncovered_alerts(
 ) -> DataFrame:
     """Append one alert per pickup with no depot strictly within ``radius``."""
     out = os.path.join(state_dir, "alerts")
-    near = nearest_center("coords", geometry.collect_centers(centers))
+    near = nearest_center("coords", _fixed_centers(centers))
     alerts = (
         read_pickup_stream(spark, landing, files_per_batch)
         .select("point_id", "zone", "pickup_time", near["distance"].alias("nearest_distance"))

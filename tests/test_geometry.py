@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from conftest import assert_same_rows, duck
 
 from larkspur.functions.distance import euclidean_distance
 from larkspur.operators import geometry
+from larkspur.operators.kernels import pair_distances
 from larkspur.plans import pickup_reports as P
 
 
@@ -28,6 +30,7 @@ CASES = [
     (P.kcenter_objective_report, P.KCENTER_OBJECTIVE_BASELINE_8_Z100_SQL),
     (P.depot_set_objectives_report, P.DEPOT_SET_OBJECTIVES_Z100_SQL),
     (P.depot_loads_report, P.DEPOT_LOADS_SQL),
+    (P.depot_closure_impact_report, P.DEPOT_CLOSURE_IMPACT_Z100_SQL),
     (P.depot_uncovered_pickups_report, P.DEPOT_UNCOVERED_PICKUPS_0_03_SQL),
     (P.depot_zone_uncovered_report, P.DEPOT_ZONE_UNCOVERED_0_03_SQL),
     (P.distinct_point_locations_report, P.DISTINCT_POINT_LOCATIONS_SQL),
@@ -125,3 +128,23 @@ def test_large_center_tables_are_scored(spark):
     assert found == {("a", 6000, 0.25, 0.25), ("b", 6000, 1.75, 0.75)}
     loads = geometry.center_set_loads(points, centers).filter("weight > 0").collect()
     assert {(r["center_index"], r["weight"]) for r in loads if r["set_id"] == "b"} == {(0, 3), (1, 1), (2, 1), (3, 1), (4, 1), (5, 1)}
+
+
+@pytest.mark.parametrize("report,sql", [
+    (P.assign_to_centers_report, P.ASSIGN_TO_BASELINE_8_SQL), (P.depot_set_objectives_report, P.DEPOT_SET_OBJECTIVES_Z100_SQL)])
+def test_joined_centers_give_the_same_answer(spark, con, tables_dir, monkeypatch, report, sql):
+    monkeypatch.setattr(geometry.collect_centers, "__defaults__", ("center_index", "coords", 3))
+    monkeypatch.setattr(geometry.collect_center_sets, "__defaults__", ("set_id", 3))
+    assert_same_rows(report(spark, tables_dir), con, sql)
+
+
+def test_many_centers(spark):
+    """More centers than a plan holds, some at one place and most in one dense spot."""
+    rng = np.random.default_rng(5)
+    sites = np.round(np.concatenate([rng.normal(0, 0.01, (2500, 2)), rng.uniform(-5, 5, (500, 2))]), 3)
+    points = np.round(np.concatenate([rng.normal(0, 1, (400, 2)), [[300.0, -200.0], [300.0, -200.0]]]), 3)
+    centers = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(sites)], "center_index int, coords array<double>")
+    table = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(points)], "point_id long, coords array<double>")
+    d = pair_distances(points, sites)
+    got = sorted(tuple(r) for r in geometry.assign_to_centers(table, centers).collect())
+    assert got == [(i, int(row.argmin()), float(row.min())) for i, row in enumerate(d)]
