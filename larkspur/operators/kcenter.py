@@ -549,6 +549,10 @@ def _greedy_search(
                 side = table.df.withColumn("_r", _group_value({g: cover_f * st.r for g, st in bounded.items()}))
                 side = side.filter(F.col("_r").isNotNull())
                 heaviest = {r["_g"]: float(r["at_most"]) for r in heaviest_ball_at_most(side, dim).collect()}
+                unsure = [g for g, st in bounded.items() if st.total - k * heaviest.get(g, 0.0) <= z]
+                if unsure:  # a closer look costs less than a greedy cover that fails
+                    closer = ball_bounds(side.filter(F.col("_g").isin(unsure)), PICK_DETAIL, dim)
+                    heaviest |= {r["_g"]: float(r["m"]) for r in closer.groupBy("_g").agg(F.max("at_most").alias("m")).collect()}
                 for g, st in bounded.items():
                     if st.total - k * heaviest.get(g, 0.0) > z:
                         st.r *= 2
