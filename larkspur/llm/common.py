@@ -59,8 +59,10 @@ def with_running_totals(df: DataFrame, group: Column, amount: Column, name: str)
     Each task numbers its own rows while they are written; sums per group and
     task then give every task its starting point.  No group is ever gathered
     in one task.  Rows with a null group form one group; a null amount is 0.
+    The columns of ``df`` may have any names; one named ``before_in_group`` is replaced.
     """
-    tagged = df.select("*", group.cast("string").alias("_group"), F.coalesce(amount.cast("bigint"), F.lit(0).cast("bigint")).alias("_amount"))
+    kept = F.struct(*[c for c in df.columns if c.lower() != "before_in_group"])
+    tagged = df.select(kept.alias("_row"), group.cast("string").alias("_group"), F.coalesce(amount.cast("bigint"), F.lit(0).cast("bigint")).alias("_amount"))
     schema = T.StructType(tagged.schema.fields + [T.StructField("_part", T.LongType()), T.StructField("_within", T.LongType())])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,5 +92,5 @@ def with_running_totals(df: DataFrame, group: Column, amount: Column, name: str)
     )
     return (
         rows.join(starts, rows["_group"].eqNullSafe(starts["_g"]) & (rows["_part"] == starts["_p"]))
-        .select(*[rows[c] for c in df.columns], (F.col("_start") + F.col("_within")).alias("before_in_group"))
+        .select("_row.*", (F.col("_start") + F.col("_within")).alias("before_in_group"))
     )

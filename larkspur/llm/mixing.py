@@ -108,15 +108,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     """``docs`` with ``block``, its window (``release``, ``deadline``), its ``slot``, and ``place`` within it.
 
     Sorted by ``slot`` and ``place`` the documents are mixed at ``weights``
-    (by default tempered by size).  ``docs`` needs ``source`` and ``n_bytes``.
+    (by default tempered by size); sources that ``weights`` leaves out come last.  ``docs`` needs ``source`` and ``n_bytes``.
     The driver holds three numbers per block.
     """
-    names = ["block", "release", "deadline", "slot", "place"]
+    names = ["block", "release", "deadline", "slot", "place", "before_in_group"]
     docs = docs.select(*[c for c in docs.columns if c.lower() not in names])
     rows = with_running_totals(docs, F.col("source"), F.col("n_bytes"), "mix")
     rows = rows.withColumn("block", F.expr(f"before_in_group div {block_bytes}"))
     sizes = {r["source"]: r for r in rows.groupBy("source").agg(F.max("block").alias("last"), F.sum("n_bytes").alias("bytes")).collect()}
     weights = weights or tempered_weights({s: r["bytes"] or 1 for s, r in sizes.items()})
+    weights = {s: weights.get(s, 0.0) for s in sizes}
     plan = stored_schedule(docs.sparkSession, schedule({s: r["last"] + 1 for s, r in sizes.items()}, weights))
     of_block = lambda name: F.element_at(name, (F.col("block") % RUN_BLOCKS + 1).cast("int"))
     return (

@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -33,12 +34,15 @@ from larkspur.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 
+#: Strings that the vocabulary keeps as one token wherever they stand in a text.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
+
 #: How byte-level BPE splits a text before merging; possessive, so equal to the usual pattern but faster.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 WHITE = r"[\t-\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-#: Where tokens may span a space that does not start a word: such texts are encoded whole.
-WIDE_SPACE = f"{WHITE} {WHITE}|{WHITE} $"
+#: Where tokens may span a space that does not start a word, or do not follow from the words alone: such texts are encoded whole.
+NOT_BY_WORD = "|".join([f"{WHITE} {WHITE}", f"{WHITE} $", *map(re.escape, ADDED_TOKENS)])
 
 #: Texts are tokenized in blocks of about this many bytes.
 BLOCK_BYTES = 16 << 20
@@ -51,7 +55,7 @@ def byte_bpe(ranks_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         sizes[rank] = len(token)
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS), sizes
 
 
 def token_ids(texts: pa.Array, ranks_file: bytes, end_token: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +65,7 @@ def token_ids(texts: pa.Array, ranks_file: bytes, end_token: int) -> tuple[np.nd
     block is encoded once and its ids are copied to every place it stands.
     """
     encoder, sizes = byte_bpe(ranks_file)
-    whole = pc.match_substring_regex(texts, WIDE_SPACE)
+    whole = pc.match_substring_regex(texts, NOT_BY_WORD)
     words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     encoded = words.values.dictionary_encode()
     codes = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
@@ -76,7 +80,7 @@ def token_ids(texts: pa.Array, ranks_file: bytes, end_token: int) -> tuple[np.nd
     counts[~spaced] = np.diff(np.searchsorted(np.cumsum(sizes[ids]), np.cumsum(word_bytes), side="right"), prepend=0)
 
     firsts = [t if w else t.partition(" ")[0] for t, w in zip(texts.to_pylist(), whole.to_pylist())]
-    apart = encoder.encode_ordinary_batch([" " + w for w, s in zip(vocabulary, spaced) if s] + firsts, num_threads=1)
+    apart = encoder.encode_batch([" " + w for w, s in zip(vocabulary, spaced) if s] + firsts, num_threads=1, allowed_special="all")
     apart.append([end_token])
     apart_counts = np.array([len(a) for a in apart], np.int64)
     n_spaced = int(spaced.sum())
@@ -196,14 +200,14 @@ def pack_pieces(
     return ordered.mapInArrow(place, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = ()) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
     """Where every piece of every document stands, with a checksum of its token ids.
 
-    Documents are packed in the order of the columns ``order``.
+    Documents are packed in the order of the columns ``order``; every piece has its document's ``carried`` columns.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        pieces = tokenized_pieces(docs.select("doc_id", "text", *order), file.read())
+        pieces = tokenized_pieces(docs.select("doc_id", "text", *carried, *order), file.read())
     return pack_pieces(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), order=order)
 
 

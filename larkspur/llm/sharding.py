@@ -7,6 +7,7 @@ exactly the records that the new shard wins, and none between old shards.
 
 Odd input: a null key is one more key value.  Records with equal keys share a
 shard, however many there are; their slots are still numbered by many tasks.
+Input columns named like an output column are replaced.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 
 def shard_records(records: DataFrame, key: str, weights: Sequence[float]) -> DataFrame:
     """``records`` with their ``shard`` and a gapless ``slot`` from 0 within it."""
-    placed = records.withColumn("shard", rendezvous_shard(F.col(key), weights))
+    kept = [c for c in records.columns if c.lower() not in ("shard", "slot")]
+    placed = records.select(*kept, rendezvous_shard(F.col(key), weights).alias("shard"))
     return with_running_totals(placed, F.col("shard"), F.lit(1), "shards").withColumnRenamed("before_in_group", "slot")
 
 

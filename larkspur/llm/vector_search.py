@@ -3,8 +3,9 @@
 On a sample, the graph of nearest neighbours is cut into balanced parts with
 few edges between them, and a small network learns which part a vector belongs
 to.  Every vector is stored in its most probable part; a query looks into as
-many of its most probable parts as the sample shows to be needed, and what it
-finds there is ranked by exact inner products.
+many of its most probable parts as the sample shows to be needed, and into
+further ones while they hold fewer vectors than it asks for; what it finds there
+is ranked by exact inner products.
 
 Odd input: vectors that are null, zero, of another length than the rest, or
 hold null or non-finite numbers take no part.  Of repeated rows each is
@@ -156,14 +157,20 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, key: str = "
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                order = np.argsort(-classifier.scores(vector_rows(batch.column("vector")) / scale), axis=1, kind="stable")[:, :looks].astype(np.int32)
-                offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * order.shape[1])
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(order.ravel()))], names=[*batch.schema.names, "parts"])
+                order = np.argsort(-classifier.scores(vector_rows(batch.column("vector")) / scale), axis=1, kind="stable").astype(np.int32)
+                kept = np.where(batch.column("_query").to_numpy(zero_copy_only=False), order.shape[1], 1)  # one part stores a vector
+                offsets = pa.array(np.concatenate([[0], np.cumsum(kept)]).astype(np.int32))
+                order = order[np.arange(order.shape[1]) < kept[:, None]]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(order))], names=[*batch.schema.names, "parts"])
 
     kind = rows.schema["vector"].dataType.simpleString()
     routed = materialize(rows.mapInArrow(route, f"vec_id long, vector {kind}, _query boolean, row long, parts array<int>"), "routed-vectors")
     stored = routed.withColumn("part", F.element_at("parts", 1))
-    asked = routed.where("_query").withColumn("part", F.explode("parts"))
+    held = dict(stored.groupBy("part").count().collect())
+    sizes = F.array(*[F.lit(held.get(p, 0)).cast("long") for p in range(max(held, default=0) + 1)])
+    before = lambda i: F.aggregate(F.slice("parts", 1, i), F.lit(0).cast("long"), lambda n, p: n + F.coalesce(F.get(sizes, p), F.lit(0)))
+    looked_into = F.filter("parts", lambda _, i: (i < looks) | (before(i) <= k))  # further ones until there are k besides the query
+    asked = routed.where("_query").withColumn("part", F.explode(looked_into))
     blocks = lambda df, size, name: df.groupBy("part").agg(F.ceil(F.count("*") / size).alias(name))
     cells = blocks(stored, CANDIDATE_BLOCK, "_stored").join(blocks(asked, QUERY_BLOCK, "_asked"), "part")
     up_to = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))

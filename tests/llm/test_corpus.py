@@ -93,6 +93,15 @@ def test_pieces_hold_the_tokens_and_fill_sequences(table, docs):
         assert [o for o, _ in held] == [sum(n for _, n in held[:k]) for k in range(len(held))] and sum(n for _, n in held) <= 1024
 
 
+def test_added_tokens_are_kept_whole(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "one  <|endoftext|><|endoftext|>\n two ", "no <|endoftext |> here", "plain words"]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        rows = packing.tokenized_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file.read()).collect()
+    assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in rows} == {i: tokenizer.encode(t, add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
+
+
 def test_fullest_sequence_closes_first():
     assert packing.best_fit([6, 5, 5, 4, 3], capacity=10, open_limit=1) == ([0, 1, 1, 2, 2], [0, 0, 5, 0, 4])
 
@@ -127,6 +136,24 @@ def test_more_shards_take_records_only_into_the_new_one(spark):
     assert abs(sum(n for (a, _), n in counts.items() if a == 2) - 10_000) < 400
 
 
+def test_slots_number_the_records_of_each_shard(spark):
+    keys = [None, None, 7, 7, *range(400)]
+    records = spark.createDataFrame([(k, "clash", "clash", i) for i, k in enumerate(keys)], "id long, slot string, _group string, row int").repartition(5)
+    rows = sharding.shard_records(records, "id", [1.0, 3.0, 1.0]).collect()
+    shards, slots = defaultdict(set), defaultdict(list)
+    for r in rows:
+        shards[r["id"]].add(r["shard"])
+        slots[r["shard"]].append(r["slot"])
+    assert sorted(r["row"] for r in rows) == list(range(len(keys))) and {r["_group"] for r in rows} == {"clash"}
+    assert all(len(s) == 1 for s in shards.values()) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_sources_left_out_of_the_weights_come_last(spark):
+    rows = [(i, f"s{i % 3}" if i % 4 else None, 10) for i in range(60)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, n_bytes long"), {"s1": 1.0}, block_bytes=20).collect()
+    assert len(mixed) == 60 and max(r["slot"] for r in mixed if r["source"] == "s1") < min(r["slot"] for r in mixed if r["source"] != "s1")
+
+
 def test_rules_and_hosts(spark):
     pages = [("http://A.net/x", "a.net", "/x", "net/"), ("https://b.example.net/en/1?q", "b.example.net", "/en/1", "example.net/en/"), ("http://net?x=/", "net", "", None), ("no scheme", "", "", None), (None, "", "", None)]
     rows = urls.judge_urls(spark.createDataFrame([(p[0], 1) for p in pages], "url string, depth int"), urls.RULES).collect()
@@ -174,6 +201,18 @@ def test_vector_links_and_neighbours(spark):
         assert found[query] == np.argsort(-scores)[:5].tolist()
 
 
+def test_queries_look_further_until_they_have_enough(spark):
+    """Parts hold about as many vectors as are asked for, some of them fewer; copies tie."""
+    random_ = np.random.default_rng(6)
+    vectors = np.repeat(random_.normal(size=(600, 8)), 3, axis=0)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    rows = vector_search.nearest_vectors(table, F.col("vec_id") % 100 == 0, k=50).collect()
+    found = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r["rank"]):
+        found[r["query_id"]].append((-r["score"], r["vec_id"]))
+    assert len(found) == 18 and all(len(f) == 50 and f == sorted(f) for f in found.values())
+
+
 def test_isolated_vector_pairs_are_linked(spark):
     """Pairs at a cosine of 0.98 to 0.985 that no third vector connects."""
     random_ = np.random.default_rng(4)
