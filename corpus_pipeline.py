@@ -1,7 +1,7 @@
 """Prepares a corpus for training: from raw documents to packed sequences.
 
 Every stage takes the documents that the one before kept and returns documents
-with the same columns; mixing adds ``slot`` and ``place``, the order in which
+with the same columns; the first fills in missing languages; mixing adds ``slot`` and ``place``, the order in which
 the last stage packs them, and that returns the packed pieces.  Stages are written
 as Parquet in between, so a lost executor never repeats more than one stage.
 
@@ -25,14 +25,15 @@ from larkspur.sources.tables import read_table
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that are in no language: those without a letter.
+    """Give documents without a ``lang`` the language they are in, and drop those that are in none.
 
     Without any labelled text there are no languages to tell apart, and letters alone decide.
     """
     profiles = learn_profiles(with_fold(docs).where(~F.col("held_out")))
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_language(docs, profiles).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    found = identify_language(docs, profiles).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,8 +57,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut the passages that stand in several places out of the texts."""
-    cut = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+    """Cut the passages that stand in several places out of the texts, and drop texts of which nothing is left."""
+    cut = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string")).where("n_removed = 0 OR text <> ''")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -69,8 +70,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the documents, in their mixed order, in sequences of 1024 tokens."""
-    return pack_documents(docs, order=["slot", "place"])
+    """Place the documents, in their mixed order, in sequences of 1024 tokens; each piece has its language."""
+    return pack_documents(docs, order=["slot", "place"], carried=["lang"])
 
 
 STAGES = [
