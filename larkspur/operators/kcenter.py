@@ -5,9 +5,9 @@ picks per group, plus a few scalars) and derives everything else from the
 cached point table and that state, so lineage does not grow with the loop and
 no step holds a group's points in one task.
 
-- Farthest-first traversal: one job per pick.  Each point's distance to its
-  nearest pick so far is recomputed from the broadcast pick list, and the
-  farthest point per group is a partial ``max`` aggregate.
+- Farthest-first traversal: several picks per job.  Each grid cell is known by
+  its farthest point and its extent, and picks go on while no other cell can
+  hold a point farther away.
 - Greedy cover for one radius guess: per pick, a grid bounds the ball weights of
   all candidates (:mod:`larkspur.operators.ball_bounds`), and exact distances are
   taken only where a bound reaches the best weight that is certain.
@@ -28,16 +28,19 @@ the answer is unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.functions.distance import UNROLL_CENTERS, euclidean_distance, nearest_center
 from larkspur.operators import geometry, kernels
 from larkspur.operators.ball_bounds import ball_bounds, ball_cells, cells_around, heaviest_ball_at_most, reaches
 from larkspur.session import work_dir
@@ -67,29 +70,6 @@ def group_key(by: Sequence[str]) -> Column:
     return F.concat_ws("\u0001", *parts)
 
 
-def _nearest_pick(coords: str, picks: str, dim: int) -> Column:
-    """Struct ``(d, i)``: distance to the nearest array element, earliest on ties."""
-    return F.array_min(
-        F.transform(
-            F.col(picks),
-            lambda p, i: F.struct(euclidean_distance(F.col(coords), p, dim).alias("d"), i.alias("i")),
-        )
-    )
-
-
-def _picks_table(spark: SparkSession, picks: dict[str, list], extra: dict[str, dict] | None = None,
-                 extra_schema: str = "") -> DataFrame:
-    """Small table ``(_g, _picks, ...)`` of per-group pick coordinates."""
-    rows = []
-    for g, ps in picks.items():
-        row = [g, [list(map(float, c)) for c in ps]]
-        if extra:
-            row += [extra[g][name] for name in extra[g]]
-        rows.append(tuple(row))
-    schema = "_g string, _picks array<array<double>>" + (", " + extra_schema if extra_schema else "")
-    return spark.createDataFrame(rows, schema)
-
-
 # ---------------------------------------------------------------- loop tables
 
 # A reliable checkpoint cuts the lineage of a loop table every this many steps.
@@ -175,81 +155,69 @@ class _LoopTable:
 # ---------------------------------------------------------------- farthest-first
 
 
-def _farthest_first_one_group(base: DataFrame, picks: list, size: int, dim: int) -> None:
-    """Farthest-first for one group with few picks: each step recomputes every
-    point's nearest-pick distance from the literal pick list over one
-    persisted table, so no per-step table is written."""
-    cs = coord_cols(dim)
-    table = spread(base.select("point_id", *cs)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        while len(picks) < size:
-            near = nearest_center(F.array(*cs), [(i, c) for i, (_, c, _) in enumerate(picks)])
-            b = (
-                table.select("point_id", *cs, near["distance"].alias("_d"))
-                .agg(F.max(F.struct("_d", (-F.col("point_id")).alias("neg_id"), *cs)).alias("b"))
-                .first()["b"]
-            )
-            if b is None or b["_d"] is None or b["_d"] <= 0:
-                return
-            picks.append((-int(b["neg_id"]), [float(b[c]) for c in cs], float(b["_d"])))
-    finally:
-        table.unpersist()
+#: A round looks closely at points farther than this part of the largest distance left, in cells with sides of the second part.
+FAR_PART, CELL_PART = 1 / 10, 1 / 128
 
 
 def _farthest_first_loop(pts: DataFrame, size: int, dim: int) -> dict[str, list[tuple[int, list, float | None]]]:
     """Farthest-first picks per group ``_g`` of ``(_g, point_id, coords)``.
 
-    Each point's distance to its nearest pick is kept in a loop table and
-    lowered by one distance per step.  Returns, per group,
+    A round lowers each point's distance by the latest picks, keeps the farthest
+    point and the extent of every grid cell, and takes all picks that these make
+    certain, at least one.  The cells of a group, whose number depends on its
+    picks and not on its points, meet in one task.  Returns, per group,
     ``(point_id, coords, pick_distance)`` in pick order.
     """
-    cs = coord_cols(dim)
-    base = pts.select("_g", "point_id", *_split_coords("coords", dim))
-    firsts = base.groupBy("_g").agg(F.min(F.struct("point_id", *cs)).alias("s")).collect()
-    picks = {r["_g"]: [(int(r["s"]["point_id"]), [float(r["s"][c]) for c in cs], None)] for r in firsts}
-    active = {g for g, p in picks.items() if len(p) < size}
-    if not active:
-        return picks
-    if len(active) == 1 and size <= UNROLL_CENTERS:
-        (g,) = active
-        _farthest_first_one_group(base.filter(F.col("_g") == g), picks[g], size, dim)
-        return picks
-    sites = {g: picks[g][0][1] for g in active}
-    table = _LoopTable(
-        spread(base.filter(F.col("_g").isin(list(active)))).select(
-            "*", _dist_to_group_site(sites, dim).alias("_d")
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(kernels)
+    further_picks, cs = kernels.further_picks, coord_cols(dim)
+    low, high = [f"_low{c}" for c in cs], [f"_high{c}" for c in cs]
+    extent = [F.min(c).alias(n) for c, n in zip(cs, low)] + [F.max(c).alias(n) for c, n in zip(cs, high)]
+    points = spread(pts.select("_g", "point_id", *_split_coords("coords", dim), F.lit(None).cast("double").alias("_d")))
+
+    picks, latest = {}, {}
+    for r in points.groupBy("_g").agg(F.min(F.struct("point_id", *cs)).alias("first"), *extent).collect():
+        site = [float(r["first"][c]) for c in cs]
+        picks[r["_g"]] = [(int(r["first"]["point_id"]), site, None)]
+        latest[r["_g"]] = [site], math.hypot(*[max(x - r[a], r[b] - x) for x, a, b in zip(site, low, high)])
+
+    def pick(cells: pd.DataFrame) -> pd.DataFrame:
+        ids, coords = cells["point_id"].to_numpy(), cells[cs].to_numpy(np.float64)
+        rows, distances, reach = further_picks(
+            cells["_d"].to_numpy(), ids, coords, cells[low].to_numpy(), cells[high].to_numpy(), int(cells["_missing"].iloc[0])
         )
-    )
+        return pd.DataFrame({"_g": cells["_g"].iloc[:1], "ids": [ids[rows].tolist()], "sites": [coords[rows].tolist()], "distances": [distances], "reach": [reach]})
+
+    table = None
     try:
-        while active:
-            best = (
-                table.df.groupBy("_g")
-                .agg(F.max(F.struct("_d", (-F.col("point_id")).alias("neg_id"), *cs)).alias("b"))
-                .collect()
-            )
+        while latest := {g: (sites, reach) for g, (sites, reach) in latest.items() if reach > 0 and len(picks[g]) < size}:
+            step = pa.table({
+                "_g": pa.array(list(latest), pa.string()),
+                "_sites": pa.array([sites for sites, _ in latest.values()], pa.list_(pa.list_(pa.float64()))),
+                "_reach": [reach for _, reach in latest.values()],
+                "_missing": [size - len(picks[g]) for g in latest],
+            })
+            to_latest = F.array_min(F.transform("_sites", lambda site: F.sqrt(reduce(add, [(F.col(c) - site[i]) * (F.col(c) - site[i]) for i, c in enumerate(cs)]))))
+            lowered = (table.df if table else points).select("_g", "point_id", *cs, "_d").join(F.broadcast(pts.sparkSession.createDataFrame(step)), "_g")
+            lowered = lowered.select("_g", "point_id", *cs, F.least("_d", to_latest).alias("_d"), "_reach", "_missing")
+            if table:
+                table.replace(lowered)
+            else:
+                table = _LoopTable(lowered)
+            cell = F.when(F.col("_d") > F.col("_reach") * FAR_PART, F.struct(*[F.floor(F.col(c) / (F.col("_reach") * CELL_PART)) for c in cs[:2]]))
+            farthest = F.max(F.struct("_d", (-F.col("point_id")).alias("neg_id"), *cs)).alias("far")
+            cells = table.df.groupBy("_g", "_missing", cell.alias("_cell")).agg(farthest, *extent)
+            cells = cells.select("_g", "_missing", "far._d", (-F.col("far.neg_id")).alias("point_id"), *[f"far.{c}" for c in cs], *low, *high)
+            found = cells.groupBy("_g").applyInPandas(pick, "_g string, ids array<bigint>, sites array<array<double>>, distances array<double>, reach double")
+            latest = {}
+            for r in found.collect():
+                picks[r["_g"]] += zip(r["ids"], r["sites"], r["distances"])
+                latest[r["_g"]] = r["sites"], r["reach"]
             table.settle()
-            new_sites = {}
-            for r in best:
-                g, b = r["_g"], r["b"]
-                if g not in active:
-                    continue
-                if b["_d"] is None or b["_d"] <= 0:
-                    active.discard(g)
-                    continue
-                site = [float(b[c]) for c in cs]
-                picks[g].append((-int(b["neg_id"]), site, float(b["_d"])))
-                if len(picks[g]) >= size:
-                    active.discard(g)
-                else:
-                    new_sites[g] = site
-            if not active:
-                break
-            lowered = F.least(F.col("_d"), _dist_to_group_site(new_sites, dim))
-            table.replace(
-                table.df.filter(F.col("_g").isin(list(active))).select("_g", "point_id", *cs, lowered.alias("_d"))
-            )
     finally:
-        table.close()
+        if table:
+            table.close()
     return picks
 
 
@@ -292,10 +260,6 @@ def farthest_first_summary(points: DataFrame, k: int, dim: int = DEFAULT_DIM) ->
 # ---------------------------------------------------------------- coresets
 
 
-# Buckets up to this many points are traversed by the NumPy kernel in one task
-# each (after a size check); larger buckets use the distributed loop.
-KERNEL_BUCKET_POINTS = 200_000
-
 CORESET_FIELDS = [
     T.StructField("bucket", T.IntegerType()),
     T.StructField("center_index", T.IntegerType()),
@@ -311,7 +275,6 @@ def weighted_coreset(
     num_buckets: int,
     by: Sequence[str] = (),
     dim: int = DEFAULT_DIM,
-    kernel_bucket_points: int = KERNEL_BUCKET_POINTS,
     weight_col: str | None = None,
 ) -> DataFrame:
     """Round one of the distributed solver.
@@ -324,71 +287,36 @@ def weighted_coreset(
     ``coords``, ``weight``.  With ``weight_col`` a pick's weight is the total
     weight of its points instead of their number.
 
-    One aggregate first counts the points per bucket.  When every bucket has
-    at most ``kernel_bucket_points`` points, each bucket is traversed in one
-    task by a NumPy kernel (one job in all); otherwise the traversal runs as
-    the distributed loop of one job per pick.
+    Buckets of any size are traversed side by side.
     """
     if size < 1 or num_buckets < 1:
         raise ValueError("size and num_buckets must be at least 1")
-    bucket = F.pmod(F.col("point_id"), F.lit(num_buckets)).cast("int")
+    spark = points.sparkSession
+    keys = [*by, "bucket"]
     w = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
+    bucket = F.pmod(F.col("point_id"), F.lit(num_buckets)).cast("int")
     base = points.select(*by, "point_id", "coords", w.alias("_w"), bucket.alias("bucket"))
-    largest = base.groupBy(*by, "bucket").count().agg(F.max("count")).first()[0]
-    if largest is not None and largest <= kernel_bucket_points:
-        return _coreset_by_kernel(base, size, list(by))
-    return _coreset_by_loop(base, size, list(by), dim)
-
-
-def _coreset_by_kernel(base: DataFrame, size: int, by: list[str]) -> DataFrame:
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(kernels)
-    schema = T.StructType([base.schema[c] for c in by] + CORESET_FIELDS)
-    traverse = kernels.farthest_first
-    base = base.select(*by, "bucket", "point_id", "coords", "_w")
-
-    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("point_id", kind="stable").reset_index(drop=True)
-        coords = np.stack([np.asarray(c, dtype=np.float64) for c in pdf["coords"]])
-        picks, _, owner = traverse(coords, size)
-        weights = np.bincount(owner, weights=pdf["_w"].to_numpy(np.float64), minlength=len(picks))
-        out = {c: [pdf[c].iloc[0]] * len(picks) for c in by}
-        out.update(
-            bucket=[int(pdf["bucket"].iloc[0])] * len(picks),
-            center_index=list(range(len(picks))),
-            point_id=[int(pdf["point_id"].iloc[p]) for p in picks],
-            coords=[list(map(float, coords[p])) for p in picks],
-            weight=[int(w) for w in weights],
-        )
-        return pd.DataFrame(out)
-
-    return base.groupBy(*by, "bucket").applyInPandas(per_bucket, schema)
-
-
-def _coreset_by_loop(base: DataFrame, size: int, by: list[str], dim: int) -> DataFrame:
-    spark = base.sparkSession
-    pts = base.select(
-        group_key([*by, "bucket"]).alias("_g"), *by, "bucket", "point_id", "coords", "_w"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = base.select(group_key(keys).alias("_g"), *keys, "point_id", "coords", "_w").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         picks = _farthest_first_loop(pts.select("_g", "point_id", "coords"), size, dim)
-        table = _picks_table(spark, {g: [c for _, c, _ in ps] for g, ps in picks.items()})
-        assigned = pts.join(F.broadcast(table), "_g").select(
-            "_g", "_w", _nearest_pick("coords", "_picks", dim)["i"].alias("center_index")
-        )
-        weights = assigned.groupBy("_g", "center_index").agg(F.sum("_w").alias("weight")).collect()
-        keys = pts.select("_g", *by, "bucket").dropDuplicates(["_g"]).collect()
+        sites = {g: np.array([c for _, c, _ in own], np.float64) for g, own in picks.items()}
+        pair_distances = kernels.pair_distances
+
+        def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for g, rows in batch.groupby("_g"):
+                    nearest = pair_distances(rows[cs].to_numpy(np.float64), sites[g]).argmin(axis=1)  # the earlier pick on ties
+                    weights = rows["_w"].groupby(nearest).sum()
+                    yield pd.DataFrame({"_g": g, "center_index": weights.index, "weight": weights})
+
+        cs = coord_cols(dim)
+        owned = spread(pts).select("_g", "_w", *_split_coords("coords", dim)).mapInPandas(own, "_g string, center_index int, weight bigint")
+        weights = owned.groupBy("_g", "center_index").agg(F.sum("weight").alias("weight")).collect()
+        values = {r["_g"]: [r[c] for c in keys] for r in pts.select("_g", *keys).dropDuplicates(["_g"]).collect()}
     finally:
         pts.unpersist()
-    wmap = {(r["_g"], int(r["center_index"])): int(r["weight"]) for r in weights}
-    kmap = {r["_g"]: [r[c] for c in [*by, "bucket"]] for r in keys}
-    rows = []
-    for g, ps in picks.items():
-        for i, (pid, c, _) in enumerate(ps):
-            rows.append((*kmap[g], i, pid, c, wmap.get((g, i), 0)))
-    schema = T.StructType([base.schema[c] for c in by] + CORESET_FIELDS)
-    return spark.createDataFrame(rows, schema)
+    rows = [(*values[r["_g"]], r["center_index"], *picks[r["_g"]][r["center_index"]][:2], r["weight"]) for r in weights]
+    return spark.createDataFrame(rows, T.StructType([base.schema[c] for c in by] + CORESET_FIELDS))
 
 
 # ---------------------------------------------------------------- greedy covers

@@ -151,29 +151,33 @@ def solve(
             raise ArithmeticError("radius search did not converge")
 
 
-def farthest_first(coords: np.ndarray, size: int) -> tuple[list[int], list[float | None], np.ndarray]:
-    """Farthest-first traversal of rows in the given order, starting at row 0.
-
-    Ties go to the earliest row; stops after ``size`` picks or when every row
-    sits on a pick.  Returns the pick positions, each pick's distance to the
-    nearest earlier pick (None for the first), and every row's assigned pick
-    (nearest, ties to the earlier pick).
+def further_picks(
+    distance: np.ndarray, ids: np.ndarray, coords: np.ndarray, low: np.ndarray, high: np.ndarray, size: int
+) -> tuple[list[int], list[float], float]:
+    """Up to ``size`` further picks of a farthest-first traversal, from a summary of the points by cells.
+
+    Each cell is known by its farthest point (its ``distance`` to the nearest
+    pick so far, its id and ``coords``; ties to the lowest id) and by its extent
+    from ``low`` to ``high``.  That point stays the farthest of its cell until a
+    pick comes closer to it; from then on there is only an upper bound, and
+    picking ends where such a cell might hold the next pick.  Returns the rows of
+    the picks, their distances, and the largest distance that may be left.
     """
-    n = coords.shape[0]
-    if n == 0:
-        return [], [], np.zeros(0, dtype=np.int64)
-    picks = [0]
-    dists: list[float | None] = [None]
-    nearest = pair_distances(coords[0:1], coords)[0]
-    owner = np.zeros(n, dtype=np.int64)
+    left, known = distance.copy(), np.ones(len(distance), bool)
+    alone = (low == high).all(axis=1)  # all points of the cell share one location
+    picks: list[int] = []
+    reached: list[float] = []
     while len(picks) < size:
-        best = int(np.argmax(nearest))
-        if nearest[best] <= 0:
+        best = left[known].max(initial=0.0)
+        if not best > left[~known].max(initial=0.0):
             break
-        dists.append(float(nearest[best]))
-        picks.append(best)
-        d = pair_distances(coords[best : best + 1], coords)[0]
-        closer = d < nearest
-        owner[closer] = len(picks) - 1
-        nearest = np.where(closer, d, nearest)
-    return picks, dists, owner
+        ties = np.flatnonzero(known & (left == best))
+        row = int(ties[np.argmin(ids[ties])])
+        picks.append(row)
+        reached.append(float(best))
+        site = coords[row : row + 1]
+        to_farthest = pair_distances(site, coords)[0]
+        to_corner = pair_distances(site, np.where(np.abs(site - low) > np.abs(site - high), low, high))[0]
+        known &= alone | (to_farthest >= left)
+        left = np.where(alone, np.minimum(left, to_farthest), np.where(known, left, np.minimum(left, to_corner)))
+    return picks, reached, float(left.max(initial=0.0))

@@ -51,11 +51,20 @@ def test_farthest_first_stops_when_all_points_sit_on_picks(spark):
     assert [r.point_id for r in got] == [1, 3]
 
 
-@pytest.mark.parametrize("kernel_points", [0, 10**6], ids=["loop", "kernel"])
-def test_weighted_coreset_matches_brute_force(spark, kernel_points):
-    points = make_points(3)
+def test_traversal_keeps_its_order_among_many_equal_distances(spark):
+    rng = random.Random(8)
+    points = [(i, [float(rng.randrange(40)), float(rng.randrange(25))]) for i in rng.sample(range(9000), 1500)]
+    points = sorted([*points, (9001, [400.0, -90.0]), (9002, [400.0, -90.0])])
+    picks, pick_d = brute.farthest_first(points, 40)
+    got = kcenter.farthest_first(frame(spark, points), 40).orderBy("center_index").collect()
+    assert [(r.point_id, r.pick_distance) for r in got] == [(points[i][0], d) for i, d in zip(picks, pick_d)]
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_weighted_coreset_matches_brute_force(spark, seed):
+    points = make_points(seed)
     want = brute.coreset(points, 5, 3)
-    got = kcenter.weighted_coreset(frame(spark, points), 5, 3, kernel_bucket_points=kernel_points).collect()
+    got = kcenter.weighted_coreset(frame(spark, points), 5, 3).collect()
     by_bucket = {}
     for r in sorted(got, key=lambda r: (r.bucket, r.center_index)):
         by_bucket.setdefault(r.bucket, []).append((r.point_id, list(r.coords), r.weight))
