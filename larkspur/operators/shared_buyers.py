@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.retail import ALL_COUNTRIES, product_customer_pairs
+from larkspur.operators.retail import ALL_COUNTRIES, product_customer_pairs, product_popularity
 from larkspur.session import new_output_path, write_table
 
 # Products of one block: the matrix of two blocks takes at most about 64 MB.
@@ -152,3 +152,23 @@ def also_bought(tx: DataFrame, h: int = 5, country: str = ALL_COUNTRIES) -> Data
     best = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "other_product_id")
     ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= h)
     return ranked.select("product_id", "rank", "other_product_id", "shared_buyers", "similarity")
+
+
+def recommend_products(tx: DataFrame, h: int = 10, partners: int = 5) -> DataFrame:
+    """``(customer_id, rank, product_id, votes)``: up to ``h`` products that each buyer has not bought yet.
+
+    Every bought product votes for its ``partners`` closest ones by shared
+    buyers.  Ties in votes go to the product with more buyers, then to the lower
+    product_id.  One grouping adds up the votes and tells what is already bought.
+    """
+    pairs = product_customer_pairs(tx)
+    closest = also_bought(tx, partners).groupBy("product_id").agg(F.collect_list("other_product_id").alias("others"))
+    offered = F.posexplode(F.concat(F.array("product_id"), F.coalesce("others", F.array().cast("array<string>"))))  # 0: the product itself
+    votes = (
+        pairs.join(closest, "product_id", "left").select("customer_id", offered.alias("place", "product_id"))
+        .groupBy("customer_id", "product_id").agg(F.count_if(F.col("place") > 0).alias("votes"), F.min("place").alias("first"))
+        .where(F.col("first") > 0)
+    )
+    order = Window.partitionBy("customer_id").orderBy(F.desc("votes"), F.desc("popularity"), "product_id")
+    ranked = votes.join(product_popularity(tx), "product_id").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= h).select("customer_id", "rank", "product_id", "votes")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larkspur.functions.distance import nearest_center
 from larkspur.operators import geometry, kcenter
 from larkspur.plans.pickup_reports import depot_set, pickups
 from larkspur.session import new_output_path, write_table
@@ -108,6 +109,39 @@ def solution_outliers_report(
     return geometry.find_outliers(pts, centers, z)
 
 
+def solution_drift(rows: DataFrame, cutoff: str, k: int, z: int, num_buckets: int) -> DataFrame:
+    """How sites chosen on the pickups before ``cutoff`` serve the later ones, one row per calendar month.
+
+    ``rows`` needs ``point_id``, ``coords`` and ``pickup_time``.  The sites are
+    written as a table.  ``n_beyond`` counts the pickups farther from every site
+    than ``base_objective``, the distance that all but ``z`` of the earlier
+    pickups keep to.  Without earlier pickups there are no sites and the figures
+    are NULL.
+    """
+    spark = rows.sparkSession
+    is_past = F.col("pickup_time") < F.lit(cutoff).cast("timestamp_ntz")
+    past = rows.where(is_past).select("point_id", "coords")
+    sites = kcenter.mr_kcenter_outliers(past, k, z, num_buckets).select("center_index", "point_id", "coords")
+    stored = write_table(sites, new_output_path(spark, "sites-before-cutoff"))
+    centers = sorted((r["center_index"], list(r["coords"])) for r in stored.collect())
+    base = F.lit(geometry.kcenter_objective(past, centers, z).first()["objective"] if centers else None).cast("double")
+    distance = nearest_center("coords", centers)["distance"] if centers else F.lit(None).cast("double")
+    later = rows.where(~is_past).select(F.trunc("pickup_time", "month").alias("month"), distance.alias("distance"))
+    return later.groupBy("month").agg(
+        F.count("*").alias("n_points"),
+        F.avg("distance").alias("mean_distance"),
+        F.sum((F.col("distance") > base).cast("bigint")).alias("n_beyond"),
+        F.first(base).alias("base_objective"),
+    )
+
+
+def kcenter_solution_drift_report(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2024-01-01", k: int = 8, z: int = 20, num_buckets: int = 16
+) -> DataFrame:
+    """Whether the sites chosen on past pickups still fit later demand, month by month."""
+    return solution_drift(pickups(spark, tables_dir), cutoff, k, z, num_buckets)
+
+
 def solution_assignments_report(
     spark: SparkSession, tables_dir: str, k: int = 8, z: int = 20, num_buckets: int = 16
 ) -> DataFrame:

@@ -60,6 +60,11 @@ def also_bought_report(spark: SparkSession, tables_dir: str, h: int = 5) -> Data
     return shared_buyers.also_bought(_sales(spark, tables_dir), h)
 
 
+def recommend_products_report(spark: SparkSession, tables_dir: str, h: int = 10) -> DataFrame:
+    """For every buyer, new products that go best with those already bought."""
+    return shared_buyers.recommend_products(_sales(spark, tables_dir), h)
+
+
 def top_products_described_report(
     spark: SparkSession, tables_dir: str, h: int = 10, country: str = "all"
 ) -> DataFrame:
@@ -192,3 +197,19 @@ WITH pairs AS (
 )
 SELECT product_id, rank, other_product_id, shared_buyers, similarity FROM ranked WHERE rank <= 5
 """
+
+RECOMMEND_10_PRODUCTS_SQL = f"""
+WITH also_bought AS ({ALSO_BOUGHT_5_SQL}), bought AS (
+  SELECT DISTINCT customer_id, product_id FROM invoice_lines WHERE quantity > 0 AND customer_id IS NOT NULL
+), votes AS (
+  SELECT b.customer_id, a.other_product_id AS product_id, count(*) AS votes
+  FROM bought AS b JOIN also_bought AS a ON a.product_id = b.product_id GROUP BY ALL
+), popularity AS (
+  SELECT product_id, count(*) AS popularity FROM bought GROUP BY product_id
+), ranked AS (
+  SELECT v.*, CAST(row_number() OVER (PARTITION BY v.customer_id ORDER BY votes DESC, popularity DESC, v.product_id) AS INTEGER) AS rank
+  FROM votes AS v JOIN popularity AS p ON p.product_id = v.product_id
+  ANTI JOIN bought AS b ON b.customer_id = v.customer_id AND b.product_id = v.product_id
+)
+SELECT customer_id, rank, product_id, votes FROM ranked WHERE rank <= 10
+"""

@@ -35,3 +35,8 @@ def test_every_shared_buyer_counts_once(spark, monkeypatch, block, purchases):
 def test_no_sales(spark):
     sales = spark.createDataFrame([], "product_id string, customer_id long, quantity int, country string")
     assert shared_buyers.also_bought(sales).collect() == []
+    assert shared_buyers.recommend_products(sales).collect() == []
+
+
+def test_recommendations_equal_sql(spark, tables_dir):
+    assert_same_rows(retail_reports.recommend_products_report(spark, tables_dir), duck(tables_dir), retail_reports.RECOMMEND_10_PRODUCTS_SQL)
