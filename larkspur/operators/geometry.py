@@ -11,6 +11,8 @@ grid whose cells are slightly wider than the radius, one side is copied to
 its 3x3 neighbour cells, the sides meet in an equi-join on the cell, and the
 exact test ``distance < radius`` (on the distance, never its square) runs on
 the matched pairs only.  Dense cells are split by adaptive skew-join handling.
+Copied points are never broadcast: Spark estimates them by the size of their
+compressed files, which says little about the rows that the driver would hold.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ MAX_LITERAL_CENTERS = 500
 # arithmetic can never place two points closer than the radius two cells apart.
 CELL_SLACK = 1.0 + 1e-9
 
+# The most ball centers that are sent to every task instead of moving the points to them.
+MAX_BROADCAST_CENTERS = 10_000
+
 DEFAULT_DIM = 2
 
 
@@ -331,13 +336,15 @@ def radius_pairs(
     radius: float,
     keys: Sequence[str] = (),
     dim: int = DEFAULT_DIM,
+    few_right: bool = False,
 ) -> DataFrame:
     """All pairs closer than ``radius``: grid equi-join, then the exact test.
 
     ``left`` and ``right`` carry ``coords`` plus any other columns, which come
     out prefixed ``l_`` and ``r_``; rows only pair when the columns in ``keys``
     (present on both sides, unprefixed in the output) are equal.  Output also
-    has ``distance``.
+    has ``distance``.  With ``few_right`` the right side is sent to every task;
+    else both sides are shuffled.
     """
     cell = float(radius) * CELL_SLACK
     lcols = [c for c in left.columns if c not in keys]
@@ -352,7 +359,7 @@ def radius_pairs(
     r = right.select(*keys, *[F.col(c).alias("r_" + c) for c in rcols], F.explode(neighbours).alias("_c")).select(
         *keys, *["r_" + c for c in rcols], "_c._cx", "_c._cy"
     )
-    joined = l.join(r, [*keys, "_cx", "_cy"])
+    joined = l.join(r.hint("broadcast" if few_right else "merge"), [*keys, "_cx", "_cy"])
     dist = euclidean_distance("l_coords", "r_coords", dim)
     return (
         joined.withColumn("distance", dist)
@@ -410,20 +417,25 @@ def ball_weights(
     radius: float,
     candidate_keys: Sequence[str] = ("set_id", "center_index"),
     dim: int = DEFAULT_DIM,
+    few: bool | None = None,
 ) -> DataFrame:
     """Per candidate: ``ball_weight``, the weight of points strictly within ``radius``.
 
     Points without a ``weight`` column weigh 1.  Candidates with an empty ball
     get 0.  Candidates are copied to their neighbour cells, points stay as they are.
+    Whether the candidates are ``few`` enough to be sent to every task is counted
+    unless it is given.
     """
     keys = list(candidate_keys)
     cand = candidates.select(*keys, "coords")
     pts = points.select("coords", (F.col("weight") if "weight" in points.columns else F.lit(1)).alias("weight"))
     if radius <= 0:
         return cand.select(*keys, F.lit(0).cast("bigint").alias("ball_weight"))
-    pairs = radius_pairs(pts, cand, radius, dim=dim)
+    if few is None:
+        few = cand.limit(MAX_BROADCAST_CENTERS + 1).count() <= MAX_BROADCAST_CENTERS
+    pairs = radius_pairs(pts, cand, radius, dim=dim, few_right=few)
     sums = pairs.groupBy(*[F.col("r_" + k).alias(k) for k in keys]).agg(F.sum("l_weight").alias("w"))
-    return cand.join(sums, keys, "left").select(
+    return cand.join(sums.hint("merge"), keys, "left").select(
         *keys, F.coalesce("w", F.lit(0)).cast("bigint").alias("ball_weight")
     )
 

@@ -148,3 +148,9 @@ def test_many_centers(spark):
     d = pair_distances(points, sites)
     got = sorted(tuple(r) for r in geometry.assign_to_centers(table, centers).collect())
     assert got == [(i, int(row.argmin()), float(row.min())) for i, row in enumerate(d)]
+
+
+@pytest.mark.parametrize("join", [geometry.radius_join])
+def test_copied_points_are_not_broadcast(spark, join):
+    points = pts(spark, [(0, 0), (0, 0.5), (3, 3)])
+    assert "Broadcast" not in join(points, 1.0)._jdf.queryExecution().executedPlan().toString()
