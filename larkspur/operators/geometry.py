@@ -394,7 +394,7 @@ def neighbor_counts(points: DataFrame, radius: float, dim: int = DEFAULT_DIM) ->
     sites = pts.groupBy("coords").agg(F.count(F.lit(1)).alias("weight"))
     pairs = radius_pairs(sites, sites, radius, dim=dim)
     counts = pairs.groupBy(F.col("l_coords").alias("coords")).agg(F.sum("r_weight").alias("n_neighbors"))
-    return pts.join(counts, "coords").select("point_id", "n_neighbors")
+    return pts.join(counts.hint("merge"), "coords").select("point_id", "n_neighbors")
 
 
 def densest_ball(
