@@ -407,7 +407,8 @@ def densest_ball(
     """
     weight = F.sum("weight") if "weight" in points.columns else F.count(F.lit(1))
     sites = points.groupBy("coords").agg(F.min("point_id").alias("point_id"), weight.alias("weight"))
-    counts = ball_weights(sites if candidates is None else candidates, sites, radius, candidate_keys=("point_id",), dim=dim)
+    few = False if candidates is None else None
+    counts = ball_weights(sites if candidates is None else candidates, sites, radius, candidate_keys=("point_id",), dim=dim, few=few)
     return counts.orderBy(F.col("ball_weight").desc(), F.col("point_id").asc()).limit(1)
 
 

@@ -150,7 +150,7 @@ def test_many_centers(spark):
     assert got == [(i, int(row.argmin()), float(row.min())) for i, row in enumerate(d)]
 
 
-@pytest.mark.parametrize("join", [geometry.radius_join, geometry.neighbor_counts])
+@pytest.mark.parametrize("join", [geometry.radius_join, geometry.neighbor_counts, geometry.densest_ball])
 def test_copied_points_are_not_broadcast(spark, join):
     points = pts(spark, [(0, 0), (0, 0.5), (3, 3)])
     assert "Broadcast" not in join(points, 1.0)._jdf.queryExecution().executedPlan().toString()
