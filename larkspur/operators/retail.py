@@ -15,6 +15,8 @@ final, one-row-per-partition merge.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from larkspur.operators.ordering import number_in_order
 
 ALL_COUNTRIES = "all"
 
-# Relative standard deviation of the HyperLogLog++ sketches, chosen so that a
+# Relative standard deviation of the HyperLogLog sketches, chosen so that a
 # stated error bound is five standard deviations wide.
 SIGMAS_PER_BOUND = 5.0
 
@@ -203,10 +205,16 @@ def _rsd(rel_error: float) -> float:
     return rel_error / SIGMAS_PER_BOUND
 
 
+def _estimated_buyers(rel_error: float) -> Column:
+    """Distinct customers by a sketch that starts as a short list, as most of many groups have few buyers."""
+    registers = ceil(log2((1.04 / _rsd(rel_error)) ** 2))
+    return F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", min(max(registers, 4), 21)))
+
+
 def approx_product_popularity(
     tx: DataFrame, country: str = ALL_COUNTRIES, rel_error: float = 0.05
 ) -> DataFrame:
-    """``(product_id, est_popularity)`` from a HyperLogLog++ sketch per product.
+    """``(product_id, est_popularity)`` from a HyperLogLog sketch per product.
 
     No pair shuffle: each task keeps one sketch per product and only sketches
     are exchanged.
@@ -214,7 +222,7 @@ def approx_product_popularity(
     return (
         tx.filter(eligible_mask(country))
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", _rsd(rel_error)).cast("bigint").alias("est_popularity"))
+        .agg(_estimated_buyers(rel_error).alias("est_popularity"))
     )
 
 
@@ -250,7 +258,7 @@ def approx_popularity_by_country(tx: DataFrame, rel_error: float = 0.05) -> Data
     return (
         tx.filter(keep)
         .groupBy("country", "product_id")
-        .agg(F.approx_count_distinct("customer_id", _rsd(rel_error)).cast("bigint").alias("est_popularity"))
+        .agg(_estimated_buyers(rel_error).alias("est_popularity"))
     )
 
 

@@ -126,3 +126,11 @@ def test_numbering_in_order_spans_partitions(spark):
     got = [(r.product_id, r.position) for r in number_in_order(df, "product_id").orderBy("position").collect()]
     assert got == [(p, i + 1) for i, (p, _) in enumerate(sorted(rows))]
     assert number_in_order(df.limit(0), "product_id").count() == 0
+
+
+def test_sketches_of_few_buyers_are_exact(spark):
+    """Most of many groups have few buyers; their sketches are lists of these, not thousands of registers."""
+    rows = spark.range(3000).selectExpr("CAST(id % 300 AS string) AS product_id", "id AS customer_id", "1 AS quantity", "'x' AS country")
+    estimates = retail.approx_popularity_by_country(rows)
+    assert "ObjectHashAggregate" in estimates._jdf.queryExecution().executedPlan().toString()
+    assert [r["est_popularity"] for r in estimates.collect()] == [10] * 300
