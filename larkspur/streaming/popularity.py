@@ -12,11 +12,9 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from larkspur.operators import retail
 from larkspur.streaming.sinks import (
@@ -146,45 +144,25 @@ def streaming_pair_dedup(
 ) -> DataFrame:
     """Append each new ``(product_id, customer_id)`` once, with ``first_received_at``.
 
-    A pair's state records that it was emitted; its first batch emits the
-    earliest ``received_at`` among its rows in that batch.  The Parquet file
-    sink commits each batch exactly once.
+    The state of a pair is its earliest ``received_at`` and the first and last
+    batch that it came in.  Only in its first batch are these two equal, and
+    then it is appended; a batch that runs again replaces its own rows.
     """
     out = os.path.join(state_dir, "pairs")
     src = read_sales_stream(spark, landing, files_per_batch).filter(
         (F.col("quantity") > 0) & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
     )
-
-    def emit_new(key, frames, state):
-        first = None
-        for pdf in frames:
-            m = pdf["received_at"].min()
-            first = m if first is None or m < first else first
-        if state.exists:
-            return
-        state.update((True,))
-        yield pd.DataFrame(
-            {"product_id": [key[0]], "customer_id": [key[1]], "first_received_at": [first]}
-        )
-
-    new_pairs = src.select("product_id", "customer_id", "received_at").groupBy(
-        "product_id", "customer_id"
-    ).applyInPandasWithState(
-        emit_new,
-        "product_id string, customer_id bigint, first_received_at timestamp_ntz",
-        "emitted boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    seen = (
+        src.select("product_id", "customer_id", "received_at", F.current_timestamp().alias("_batch"))
+        .groupBy("product_id", "customer_id")
+        .agg(F.min("received_at").alias("first_received_at"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
     )
     run_until_caught_up(
-        new_pairs.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out)
+        seen.where("_first = _last").drop("_first", "_last").writeStream.outputMode("update")
+        .foreachBatch(batch_writer(out))
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
     )
-    return spark.read.schema(
-        "product_id string, customer_id bigint, first_received_at timestamp_ntz"
-    ).parquet(out)
+    return read_batches(spark, out, "product_id string, customer_id bigint, first_received_at timestamp_ntz").drop("batch_id")
 
 
 def streaming_purchase_counts(
