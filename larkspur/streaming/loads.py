@@ -3,7 +3,8 @@
 Files are read and numbered as in a batch load, so a large one is split over
 many tasks, and lines are judged exactly like by the batch parser.  Valid rows go to the typed
 table and rejected lines to the quarantine, both written per micro-batch into
-``batch_id=`` folders.  The file source's checkpoint remembers every file it
+``batch_id=`` folders.  A batch takes files up to a total size, so that many small
+files don't take a batch each.  The file source's checkpoint remembers every file it
 has committed, so a restart or a file landing again never loads a line twice.
 """
 
@@ -21,18 +22,21 @@ TYPED_SCHEMA = (
     "source_file string, line_no bigint, transaction_id string, product_id string, description string, "
     "quantity int, invoice_date timestamp_ntz, unit_price double, customer_id bigint, country string"
 )
+#: Bytes of new files in one batch; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string, reason string"
 
 
 def streaming_invoice_load(
-    spark: SparkSession, landing: str, state_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Load landing files exactly once; return the typed table."""
     typed_dir = os.path.join(state_dir, "typed")
     bad_dir = os.path.join(state_dir, "quarantine")
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     files = (
         spark.readStream.format("text")
-        .options(**LINE_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+        .options(**LINE_OPTIONS, **batch_size, maxFileAge=ANY_AGE)
         .load(landing)
     )
 
