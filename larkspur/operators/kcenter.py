@@ -369,6 +369,9 @@ def _group_value(values: dict[str, float]) -> Column:
 # Cell diagonal, as a share of the radius, of the grid that bounds ball weights.
 PICK_DETAIL = 0.05
 
+# The most grid cells that are sent to every task instead of moving the locations to them.
+MAX_BROADCAST_CELLS = 200_000
+
 
 def _heaviest_balls(table: DataFrame, radii: dict[str, float], ball_f: float, alpha: float | None, dim: int) -> DataFrame:
     """``(_g, b)``: the pick of each group with the uncovered weight ``bw`` of its ball, its ``neg_id`` and coordinates.
@@ -399,10 +402,13 @@ def _heaviest_balls(table: DataFrame, radii: dict[str, float], ball_f: float, al
         return weights.join(known, "_g").groupBy("_g").agg(pick)
     leading = bounds.filter(F.col("at_most") >= _group_value({r["_g"]: r["least"] for r in best}))
     rim = cells_around(leading.select("_g", "_x", "_y"), *reaches(detail, dim), dim)
+    # Spark takes the rim for no larger than the leading cells, though it has hundreds of cells for each.
+    rim_cells = leading.count() * math.pi * (reaches(detail, dim)[1] ** 2 - max(0.0, reaches(detail, dim)[0]) ** 2)
+    way = "broadcast" if rim_cells <= MAX_BROADCAST_CELLS else "merge"
     open_sites = placed.filter("weight > 0").select("_g", F.col("_x").alias("_nx"), F.col("_y").alias("_ny"), "weight", *[F.col(c).alias("r" + c) for c in cs])
-    around = open_sites.join(rim, ["_g", "_nx", "_ny"]).drop("_nx", "_ny")
-    candidates = placed.select("_g", "_x", "_y", "_r", "point_id", *cs).join(leading.select("_g", "_x", "_y", "at_least"), ["_g", "_x", "_y"])
-    on_rim = candidates.join(around, ["_g", "_x", "_y"], "left")
+    around = open_sites.join(rim.hint(way), ["_g", "_nx", "_ny"]).drop("_nx", "_ny")
+    candidates = placed.select("_g", "_x", "_y", "_r", "point_id", *cs).join(leading.select("_g", "_x", "_y", "at_least").hint(way), ["_g", "_x", "_y"])
+    on_rim = candidates.join(around.hint("merge"), ["_g", "_x", "_y"], "left")
     added = F.sum(F.when(_dist_cols(dim) < F.col("_r"), F.col("weight")).otherwise(0))
     weights = on_rim.groupBy("_g", "point_id", *cs, "at_least").agg(added.alias("_added")).withColumn("bw", F.col("at_least") + F.col("_added"))
     return weights.groupBy("_g").agg(pick)

@@ -167,3 +167,11 @@ def test_one_bucket_coreset_is_farthest_first_with_weights(spark):
               .agg(F.count("*").alias("n")).collect()}
     core = kcenter.weighted_coreset(df, 6, 1).orderBy("center_index").collect()
     assert [(r.point_id, r.weight) for r in core] == [(r.point_id, counts.get(r.center_index, 0)) for r in ff]
+
+
+def test_rims_of_many_leading_cells_are_not_broadcast(spark):
+    """Evenly spread points of equal weight: every cell may hold the heaviest ball."""
+    rows = spark.range(2500).selectExpr("'' AS _g", "id AS point_id", "CAST(id % 50 AS double) AS _c0", "CAST(id div 50 AS double) AS _c1", "1L AS weight", "false AS _cov")
+    picks = kcenter._heaviest_balls(rows, {"": 0.9}, 1.0, None, 2)
+    assert "Broadcast" not in picks._jdf.queryExecution().executedPlan().toString()
+    assert [(r["b"]["bw"], r["b"]["neg_id"]) for r in picks.collect()] == [(1, 0)]
