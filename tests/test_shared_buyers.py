@@ -32,6 +32,19 @@ def test_every_shared_buyer_counts_once(spark, monkeypatch, block, purchases):
     assert {tuple(sorted((r["a"], r["b"]))): (r["shared"], {r["a_buyers"], r["b_buyers"]}) for r in got} == expected
 
 
+def test_one_buyer_of_everything_adds_no_pairs(spark, monkeypatch):
+    """All 400 products share a buyer, but only the closest ones of each are passed on."""
+    monkeypatch.setattr(shared_buyers, "BLOCK_PRODUCTS", 100)
+    bought = [(f"p{p:03}", c) for p in range(400) for c in (0, 1 + p // 4)]
+    pairs = spark.createDataFrame(bought, "product_id string, customer_id long")
+    _, counted = shared_buyers.numbered_shared_buyers(pairs, best=3)
+    assert counted.count() <= 400 * 4 * 3
+    sales = pairs.selectExpr("*", "1 AS quantity", "'x' AS country")
+    got = {(r["product_id"], r["rank"]): (r["other_product_id"], r["shared_buyers"]) for r in shared_buyers.also_bought(sales, 4).collect()}
+    assert len(got) == 1600
+    assert [got["p005", i] for i in (1, 2, 3, 4)] == [("p004", 2), ("p006", 2), ("p007", 2), ("p000", 1)]
+
+
 def test_no_sales(spark):
     sales = spark.createDataFrame([], "product_id string, customer_id long, quantity int, country string")
     assert shared_buyers.also_bought(sales).collect() == []
