@@ -212,16 +212,21 @@ def recommend_products(tx: DataFrame, h: int = 10, partners: int = 5) -> DataFra
 
     Every bought product votes for its ``partners`` closest ones by shared
     buyers.  Ties in votes go to the product with more buyers, then to the lower
-    product_id.  One grouping adds up the votes and tells what is already bought.
+    product_id.  One grouping adds up the votes and tells what is already bought;
+    purchases are moved to their buyer before they are copied for it.
     """
     pairs = product_customer_pairs(tx)
-    closest = also_bought(tx, partners).groupBy("product_id").agg(F.collect_list("other_product_id").alias("others"))
-    offered = F.posexplode(F.concat(F.array("product_id"), F.coalesce("others", F.array().cast("array<string>"))))  # 0: the product itself
+    popularity = product_popularity(tx).withColumnRenamed("product_id", "other_product_id")
+    closest = also_bought(tx, partners).join(popularity, "other_product_id").groupBy("product_id").agg(
+        F.collect_list(F.struct("other_product_id", "popularity")).alias("others"))
+    itself = F.array(F.struct(F.col("product_id").alias("other_product_id"), F.lit(None).cast("long").alias("popularity")))
+    offered = F.posexplode(F.concat(itself, F.coalesce("others", F.array().cast("array<struct<other_product_id: string, popularity: bigint>>"))))  # 0: the product itself
     votes = (
-        pairs.join(closest, "product_id", "left").select("customer_id", offered.alias("place", "product_id"))
-        .groupBy("customer_id", "product_id").agg(F.count_if(F.col("place") > 0).alias("votes"), F.min("place").alias("first"))
+        pairs.join(closest, "product_id", "left").repartition("customer_id")
+        .select("customer_id", offered.alias("place", "_")).select("customer_id", "place", F.col("_.other_product_id").alias("product_id"), "_.popularity")
+        .groupBy("customer_id", "product_id").agg(F.count_if(F.col("place") > 0).alias("votes"), F.min("place").alias("first"), F.max("popularity").alias("popularity"))
         .where(F.col("first") > 0)
     )
     order = Window.partitionBy("customer_id").orderBy(F.desc("votes"), F.desc("popularity"), "product_id")
-    ranked = votes.join(product_popularity(tx), "product_id").withColumn("rank", F.row_number().over(order))
+    ranked = votes.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= h).select("customer_id", "rank", "product_id", "votes")
