@@ -74,3 +74,28 @@ def test_picks_at_scale_keep_the_allowed_error(spark):
 def test_one_location_at_scale(spark):
     (pick,) = K.kcenter_outliers_at_scale(spark.createDataFrame([(7, [1.0, 1.0]), (4, [1.0, 1.0])], POINTS), 2, 0).collect()
     assert tuple(pick) == (0, 4, 2, 0, 0.0, 0.0, 1)
+
+
+def test_best_candidate_is_found_without_weighing_all(spark, monkeypatch):
+    """Ever smaller cells lead to the same location as weighing every ball."""
+    monkeypatch.setattr(K, "FEW_LOCATIONS", 10)
+    weighed = []
+    weigh = K._ball_weights
+    monkeypatch.setattr(K, "_ball_weights", lambda rows, balls, dim: weighed.append(len(balls[""][1])) or weigh(rows, balls, dim))
+    points, radius = scattered(4, 1500), 0.3
+    rows = spark.createDataFrame([("", radius, i, *c, 1) for i, c in points], "_g string, _r double, point_id long, _c0 double, _c1 double, weight long").repartition(3)
+    best = max(points, key=lambda p: (sum(dist(p[1], c) < radius for _, c in points), -p[0]))
+    expected = (sum(dist(best[1], c) < radius for _, c in points), -best[0], *best[1])
+    assert K._heaviest_of(rows, rows, {"": radius}, 0.3, 2) == [("", expected)]
+    assert sum(weighed) < len(points)
+
+
+def test_guesses_ruled_out_by_far_locations_are_not_tried(spark, monkeypatch):
+    """Ten distant spots cannot be covered by two picks until the radius is large."""
+    tried = []
+    heaviest = K._heaviest_balls
+    monkeypatch.setattr(K, "_heaviest_balls", lambda table, radii, *rest: tried.append(radii[""]) or heaviest(table, radii, *rest))
+    points = sorted((7 * i % 101, [10.0 * (i % 10) + 0.01 * (i // 10), 0.0]) for i in range(100))
+    (found, *_) = K.kcenter_outliers(spark.createDataFrame(points, POINTS), 2, 3).collect()
+    assert (found["initial_radius"], found["final_radius"], found["n_guesses"]) == kcenter(points, [1] * len(points), 2, 3, 0.0)[1:]
+    assert min(tried) >= 10 / 6 / 2
