@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from brute import dist, first_guess, kcenter
 
 from larkspur.operators import kcenter as K
+from larkspur.operators import kernels
 from larkspur.operators.ball_bounds import ball_bounds, heaviest_ball_at_most
 
 POINTS = "point_id long, coords array<double>"
@@ -99,3 +102,13 @@ def test_guesses_ruled_out_by_far_locations_are_not_tried(spark, monkeypatch):
     (found, *_) = K.kcenter_outliers(spark.createDataFrame(points, POINTS), 2, 3).collect()
     assert (found["initial_radius"], found["final_radius"], found["n_guesses"]) == kcenter(points, [1] * len(points), 2, 3, 0.0)[1:]
     assert min(tried) >= 10 / 6 / 2
+
+
+def test_evenly_spread_points_are_not_paired(spark, monkeypatch):
+    """Many cells may hold the heaviest ball; it is found without comparing points around each of them."""
+    coords = np.random.default_rng(5).random((50_000, 2))
+    weights = kernels.ball_weights(coords, np.ones(len(coords), np.int64), coords, np.full(len(coords), 0.08))
+    points = spark.createDataFrame(pd.DataFrame({"point_id": np.arange(len(coords)), "coords": coords.tolist()}), "point_id bigint, coords array<double>")
+    monkeypatch.setattr(K, "cells_around", None)
+    pick = K.greedy_cover(points, 1, 0.08).first()
+    assert (pick["point_id"], pick["ball_weight"]) == (int(weights.argmax()), int(weights.max()))
