@@ -29,7 +29,7 @@ the answer is unchanged.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import add, or_
 
@@ -159,6 +159,28 @@ class _LoopTable:
 FAR_PART, CELL_PART = 1 / 10, 1 / 128
 
 
+def _lowering(latest: dict[str, tuple[np.ndarray, float, int]], cs: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lowers ``_d`` to the distance of the nearest of the latest picks; rows of groups without any are left out.
+
+    ``latest`` has the picks of a group, the largest distance that is left and the number of picks still missing.
+    """
+    nearest_sites, pieces, by_group = kernels.nearest_sites, kernels.pieces, kernels.by_group
+
+    def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            coords = np.column_stack([piece[c].to_numpy() for c in cs])
+            before = piece["_d"].to_numpy()
+            for g, rows in by_group(piece):
+                if g in latest:
+                    sites, reach, missing = latest[g]
+                    distance = np.fmin(before[rows], nearest_sites(coords[rows], sites)[1])
+                    own = piece.select(["_g", "point_id", *cs]).take(pa.array(rows)).append_column("_d", pa.array(distance))
+                    own = own.append_column("_reach", pa.array(np.full(len(rows), reach))).append_column("_missing", pa.array(np.full(len(rows), missing, np.int32)))
+                    yield from own.combine_chunks().to_batches()
+
+    return lower
+
+
 def _farthest_first_loop(pts: DataFrame, size: int, dim: int) -> dict[str, list[tuple[int, list, float | None]]]:
     """Farthest-first picks per group ``_g`` of ``(_g, point_id, coords)``.
 
@@ -189,18 +211,12 @@ def _farthest_first_loop(pts: DataFrame, size: int, dim: int) -> dict[str, list[
         )
         return pd.DataFrame({"_g": cells["_g"].iloc[:1], "ids": [ids[rows].tolist()], "sites": [coords[rows].tolist()], "distances": [distances], "reach": [reach]})
 
+    lowered_schema = ", ".join(["_g string, point_id bigint", *[f"{c} double" for c in cs], "_d double, _reach double, _missing int"])
     table = None
     try:
         while latest := {g: (sites, reach) for g, (sites, reach) in latest.items() if reach > 0 and len(picks[g]) < size}:
-            step = pa.table({
-                "_g": pa.array(list(latest), pa.string()),
-                "_sites": pa.array([sites for sites, _ in latest.values()], pa.list_(pa.list_(pa.float64()))),
-                "_reach": [reach for _, reach in latest.values()],
-                "_missing": [size - len(picks[g]) for g in latest],
-            })
-            to_latest = F.array_min(F.transform("_sites", lambda site: F.sqrt(reduce(add, [(F.col(c) - site[i]) * (F.col(c) - site[i]) for i, c in enumerate(cs)]))))
-            lowered = (table.df if table else points).select("_g", "point_id", *cs, "_d").join(F.broadcast(pts.sparkSession.createDataFrame(step)), "_g")
-            lowered = lowered.select("_g", "point_id", *cs, F.least("_d", to_latest).alias("_d"), "_reach", "_missing")
+            lower = _lowering({g: (np.array(sites, np.float64), reach, size - len(picks[g])) for g, (sites, reach) in latest.items()}, cs)
+            lowered = (table.df if table else points).select("_g", "point_id", *cs, "_d").mapInArrow(lower, lowered_schema)
             if table:
                 table.replace(lowered)
             else:
@@ -289,7 +305,18 @@ def weighted_coreset(
 
     Buckets of any size are traversed side by side.
     """
-    if size < 1 or num_buckets < 1:
+    return weighted_coresets(points, [size], num_buckets, by, dim, weight_col)[0]
+
+
+def weighted_coresets(
+    points: DataFrame, sizes: Sequence[int], num_buckets: int, by: Sequence[str] = (), dim: int = DEFAULT_DIM, weight_col: str | None = None
+) -> list[DataFrame]:
+    """A :func:`weighted_coreset` for each of ``sizes``.
+
+    The first picks of a traversal do not depend on how many follow, so one
+    traversal up to the largest size serves all of them.
+    """
+    if min(sizes) < 1 or num_buckets < 1:
         raise ValueError("size and num_buckets must be at least 1")
     spark = points.sparkSession
     keys = [*by, "bucket"]
@@ -298,25 +325,31 @@ def weighted_coreset(
     base = points.select(*by, "point_id", "coords", w.alias("_w"), bucket.alias("bucket"))
     pts = base.select(group_key(keys).alias("_g"), *keys, "point_id", "coords", "_w").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        picks = _farthest_first_loop(pts.select("_g", "point_id", "coords"), size, dim)
+        picks = _farthest_first_loop(pts.select("_g", "point_id", "coords"), max(sizes), dim)
         sites = {g: np.array([c for _, c, _ in own], np.float64) for g, own in picks.items()}
-        pair_distances = kernels.pair_distances
-
-        def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for g, rows in batch.groupby("_g"):
-                    nearest = pair_distances(rows[cs].to_numpy(np.float64), sites[g]).argmin(axis=1)  # the earlier pick on ties
-                    weights = rows["_w"].groupby(nearest).sum()
-                    yield pd.DataFrame({"_g": g, "center_index": weights.index, "weight": weights})
-
-        cs = coord_cols(dim)
-        owned = spread(pts).select("_g", "_w", *_split_coords("coords", dim)).mapInPandas(own, "_g string, center_index int, weight bigint")
-        weights = owned.groupBy("_g", "center_index").agg(F.sum("weight").alias("weight")).collect()
+        nearest_sites, pieces, by_group, cs = kernels.nearest_sites, kernels.pieces, kernels.by_group, coord_cols(dim)
+
+        def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in pieces(batches):
+                coords, weight = np.column_stack([piece[c].to_numpy() for c in cs]), piece["_w"].fill_null(0).to_numpy()
+                for g, rows in by_group(piece):
+                    for size in sizes:
+                        nearest = nearest_sites(coords[rows], sites[g][:size])[0]
+                        totals = np.zeros(size, np.int64)
+                        np.add.at(totals, nearest, weight[rows])
+                        met = np.unique(nearest)
+                        yield pa.RecordBatch.from_pydict({
+                            "_size": np.full(len(met), size, np.int32), "_g": [g] * len(met), "center_index": met.astype(np.int32), "weight": totals[met]})
+
+        owned = spread(pts).select("_g", "_w", *_split_coords("coords", dim)).mapInArrow(own, "_size int, _g string, center_index int, weight bigint")
+        weights = owned.groupBy("_size", "_g", "center_index").agg(F.sum("weight").alias("weight")).collect()
         values = {r["_g"]: [r[c] for c in keys] for r in pts.select("_g", *keys).dropDuplicates(["_g"]).collect()}
     finally:
         pts.unpersist()
-    rows = [(*values[r["_g"]], r["center_index"], *picks[r["_g"]][r["center_index"]][:2], r["weight"]) for r in weights]
-    return spark.createDataFrame(rows, T.StructType([base.schema[c] for c in by] + CORESET_FIELDS))
+    rows = {size: [] for size in sizes}
+    for r in weights:
+        rows[r["_size"]].append((*values[r["_g"]], r["center_index"], *picks[r["_g"]][r["center_index"]][:2], r["weight"]))
+    return [spark.createDataFrame(rows[size], T.StructType([base.schema[c] for c in by] + CORESET_FIELDS)) for size in sizes]
 
 
 # ---------------------------------------------------------------- greedy covers
@@ -387,37 +420,21 @@ FEW_LOCATIONS = 2_000
 # Cells along the widest side of a group, in the grid that locations far from each other are taken from.
 WIDTH_CELLS = 8_192
 
-# Locations that one step of a task weighs together.
-PIECE_ROWS = 500_000
-
-
 def _ball_weights(rows: DataFrame, balls: dict[str, tuple[np.ndarray, np.ndarray]], dim: int) -> dict[str, np.ndarray]:
     """Per group, the weight of ``rows`` strictly within each ball, given as centers and radii."""
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(kernels)
-    weigh, cs, names = kernels.ball_weights, coord_cols(dim), list(balls)
+    weigh, pieces, cs, names = kernels.ball_weights, kernels.pieces, coord_cols(dim), list(balls)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(len(balls[g][1]), np.int64) for g in names]
-
-        def add(held: list[pa.RecordBatch]) -> None:
-            piece = pa.Table.from_batches(held)
+        for piece in pieces(batches):
             own, weight = piece["_at"].to_numpy(), piece["weight"].to_numpy()
             coords = np.column_stack([piece[c].to_numpy() for c in cs])
             for i in np.unique(own):
                 mine = own == i
                 totals[i] += weigh(coords[mine], weight[mine], *balls[names[i]])
-
-        held, n = [], 0
-        for batch in batches:
-            held.append(batch)
-            n += len(batch)
-            if n >= PIECE_ROWS:
-                add(held)
-                held, n = [], 0
-        if n:
-            add(held)
         for i, total in enumerate(totals):
             met = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"_at": np.full(len(met), i, np.int32), "ball": met.astype(np.int32), "weight": total[met]})

@@ -11,12 +11,39 @@ open and are tested on the distance itself.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 # Point sets up to this size keep their full distance matrix between steps.
 MATRIX_POINTS = 4096
 CHUNK_ROWS = 512
 
+# Rows that one step of a task takes together.
+PIECE_ROWS = 500_000
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of about ``PIECE_ROWS``, whose memory is bounded and which hold many neighbours."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= PIECE_ROWS:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
+
+
+def by_group(piece: pa.Table) -> Iterator[tuple[str, np.ndarray]]:
+    """Each group ``_g`` of a piece with the places of its rows."""
+    groups = piece["_g"].combine_chunks().dictionary_encode()
+    codes = groups.indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    return zip(groups.dictionary.to_pylist(), np.split(order, np.cumsum(np.bincount(codes))[:-1]))
+
 
 def pair_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distances between every row of ``a`` and every row of ``b``."""
@@ -47,6 +74,36 @@ class _Distances:
         return _grid_ball_sums(self.coords, weights, radius)
 
 
+# Neighbouring points that look for their nearest site together.
+BLOCK_POINTS = 128
+
+
+def nearest_sites(coords: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every point its nearest site, the earlier one on ties, and the distance to it.
+
+    Points near each other form a block, which is compared only with the sites
+    that may be the nearest of one of its points.
+    """
+    nearest, distance = np.zeros(len(coords), np.int64), np.zeros(len(coords))
+    strips = max(1, round((len(coords) / BLOCK_POINTS) ** 0.5))
+    strip = np.empty(len(coords), np.int64)
+    strip[np.argsort(coords[:, 0], kind="stable")] = np.arange(len(coords)) * strips // max(1, len(coords))
+    order = np.lexsort((coords[:, min(1, coords.shape[1] - 1)], strip))
+    begins = np.arange(0, len(coords), BLOCK_POINTS)
+    if not len(begins):
+        return nearest, distance
+    low, high = np.minimum.reduceat(coords[order], begins), np.maximum.reduceat(coords[order], begins)
+    to_middle = pair_distances((low + high) / 2, sites)
+    extent = np.sqrt(((high - low) ** 2).sum(axis=1)) + np.abs(low).max(axis=1) * 1e-14
+    too_far = to_middle > (to_middle.min(axis=1) * (1 + 1e-9) + extent * (1 + 1e-9))[:, None]
+    for begin, far in zip(begins, too_far):
+        rows, near = order[begin : begin + BLOCK_POINTS], np.flatnonzero(~far)
+        apart = pair_distances(coords[rows], sites[near])
+        first = apart.argmin(axis=1)
+        nearest[rows], distance[rows] = near[first], apart[np.arange(len(rows)), first]
+    return nearest, distance
+
+
 # Cells are this much wider than the radius, so rounding cannot hide a pair.
 _CELL_SLACK = 1.0 + 1e-9
 

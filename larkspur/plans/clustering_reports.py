@@ -207,10 +207,8 @@ def mr_kcenter_outliers_by_zone_report(
     )
 
 
-def _run_mr(points: DataFrame, k: int, z: int, num_buckets: int) -> dict:
-    coreset = write_table(
-        kcenter.weighted_coreset(points, k + z + 1, num_buckets), new_output_path(points.sparkSession, "coreset")
-    )
+def _run_mr(points: DataFrame, k: int, z: int, coreset: DataFrame) -> dict:
+    coreset = write_table(coreset, new_output_path(points.sparkSession, "coreset"))
     sol = kcenter.solve_coreset(coreset, k, z, 2.0).collect()
     centers = sorted((int(r["center_index"]), list(r["coords"])) for r in sol)
     objective = geometry.kcenter_objective(points, centers, z).first()["objective"] if centers else None
@@ -232,8 +230,8 @@ def kcenter_k_sweep_report(
     pts = pickups(spark, tables_dir).select("point_id", "coords").cache()
     try:
         rows = []
-        for k in ks:
-            r = _run_mr(pts, k, z, num_buckets)
+        for k, coreset in zip(ks, kcenter.weighted_coresets(pts, [k + z + 1 for k in ks], num_buckets)):
+            r = _run_mr(pts, k, z, coreset)
             rows.append((k, r["n_centers"], r["initial_radius"], r["final_radius"], r["n_guesses"], r["objective"]))
     finally:
         pts.unpersist()
@@ -249,8 +247,8 @@ def kcenter_z_sweep_report(
     pts = pickups(spark, tables_dir).select("point_id", "coords").cache()
     try:
         rows = []
-        for z in zs:
-            r = _run_mr(pts, k, z, num_buckets)
+        for z, coreset in zip(zs, kcenter.weighted_coresets(pts, [k + z + 1 for z in zs], num_buckets)):
+            r = _run_mr(pts, k, z, coreset)
             rows.append((z, r["n_centers"], r["initial_radius"], r["final_radius"], r["n_guesses"], r["objective"]))
     finally:
         pts.unpersist()
@@ -266,7 +264,7 @@ def coreset_bucket_sweep_report(
     try:
         rows = []
         for nb in buckets:
-            r = _run_mr(pts, k, z, nb)
+            r = _run_mr(pts, k, z, kcenter.weighted_coreset(pts, k + z + 1, nb))
             rows.append((nb, r["coreset_size"], r["n_centers"], r["final_radius"], r["n_guesses"], r["objective"]))
     finally:
         pts.unpersist()

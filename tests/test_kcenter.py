@@ -9,10 +9,11 @@ from __future__ import annotations
 import random
 
 import brute
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.operators import geometry, kcenter
+from larkspur.operators import geometry, kcenter, kernels
 
 
 def make_points(seed: int, n: int = 60, dup: int = 6):
@@ -175,3 +176,30 @@ def test_rims_of_many_leading_cells_are_not_broadcast(spark):
     picks = kcenter._heaviest_balls(rows, {"": 0.9}, 1.0, None, 2)
     assert "Broadcast" not in picks._jdf.queryExecution().executedPlan().toString()
     assert [(r["b"]["bw"], r["b"]["neg_id"]) for r in picks.collect()] == [(1, 0)]
+
+
+@pytest.mark.parametrize("dim", [1, 2, 3])
+def test_nearest_sites_are_those_of_all_distances(dim):
+    rng = np.random.default_rng(dim)
+    coords = np.concatenate([rng.integers(0, 30, (3000, dim)) / 4, rng.normal(500, 0.1, (900, dim)), np.full((1, dim), -1e6)])
+    sites = coords[rng.integers(0, len(coords), 400)]  # with repeats and many equal distances
+    nearest, distance = kernels.nearest_sites(coords, sites)
+    apart = kernels.pair_distances(coords, sites)
+    assert (nearest == apart.argmin(axis=1)).all()
+    assert (distance == apart.min(axis=1)).all()
+
+
+def test_points_are_compared_with_few_of_many_sites(monkeypatch):
+    rng, compared, measure = np.random.default_rng(4), [], kernels.pair_distances
+    coords = rng.uniform(0, 1, (50_000, 2))
+    monkeypatch.setattr(kernels, "pair_distances", lambda a, b: compared.append(len(a) * len(b)) or measure(a, b))
+    kernels.nearest_sites(coords, coords[:1000])
+    assert sum(compared) < len(coords) * 1000 / 10
+
+
+def test_one_traversal_serves_coresets_of_several_sizes(spark, monkeypatch):
+    points, traverse, runs = frame(spark, make_points(6)), kcenter._farthest_first_loop, []
+    alone = [sorted(map(str, kcenter.weighted_coreset(points, size, 3).collect())) for size in (2, 9)]
+    monkeypatch.setattr(kcenter, "_farthest_first_loop", lambda *a: runs.append(a) or traverse(*a))
+    assert [sorted(map(str, c.collect())) for c in kcenter.weighted_coresets(points, [2, 9], 3)] == alone
+    assert len(runs) == 1
