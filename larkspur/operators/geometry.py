@@ -17,8 +17,11 @@ compressed files, which says little about the rows that the driver would hold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ from larkspur.functions.distance import (
     euclidean_distance,
     nearest_center,
 )
+from larkspur.operators import kernels
 from larkspur.session import new_output_path, work_dir, write_table
 
 # The most center rows that are collected into a query plan as literals; more are joined.
@@ -244,6 +248,46 @@ def center_set_objectives(points: DataFrame, centers: DataFrame, z: int) -> Data
     return sizes.join(agg, "set_id", "left").select("set_id", "n_centers", "max_distance", "objective")
 
 
+def _two_nearest_by_set(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
+    """``(set_id, center_index, second, distance, n)`` from every task.
+
+    Rows with a ``distance`` are the z+1 largest distances to the nearest or the
+    ``second`` nearest center among the points nearest to a center; rows with ``n`` count these points.
+    """
+    cloudpickle.register_pickle_by_value(kernels)
+    sets: dict[str, list] = {}
+    for s, i, site in centers.select("set_id", "center_index", "coords").collect():
+        sets.setdefault(s, []).append((i, site[:DEFAULT_DIM]))
+    sets = {s: ([i for i, _ in sorted(own)], np.array([site for _, site in sorted(own)], np.float64)) for s, own in sets.items()}
+    two_nearest, largest, pieces, step_distances = kernels.two_nearest, kernels.LargestByCenter, kernels.pieces, kernels.STEP_DISTANCES
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {s: (np.zeros(len(index), np.int64), largest(len(index), z + 1), largest(len(index), z + 1)) for s, (index, _) in sets.items()}
+        for piece in pieces(batches):
+            coords = np.column_stack([c.to_numpy() for c in piece.columns])
+            for s, (index, sites) in sets.items():
+                counts, first, second = found[s]
+                step = max(1, step_distances // len(index))
+                for begin in range(0, len(coords), step):
+                    nearest, to_first, to_second = two_nearest(coords[begin:begin + step], sites)
+                    counts += np.bincount(nearest, minlength=len(index))
+                    first.add(nearest, to_first)
+                    if len(index) > 1:
+                        second.add(nearest, to_second)
+        for s, (counts, first, second) in found.items():
+            index = np.array(sets[s][0], np.int32)
+            for is_second, center, distance, n in (
+                (False, first.center, first.distance, None), (True, second.center, second.distance, None), (None, np.arange(len(index)), None, counts),
+            ):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([s] * len(center), pa.string()), pa.array(index[center]), pa.array([is_second] * len(center), pa.bool_()),
+                    pa.nulls(len(center), pa.float64()) if distance is None else pa.array(distance), pa.nulls(len(center), pa.int64()) if n is None else pa.array(n),
+                ], names=["set_id", "center_index", "second", "distance", "n"])
+
+    placed = points.select(*[F.get("coords", i).alias(f"_c{i}") for i in range(DEFAULT_DIM)]).where("_c0 IS NOT NULL AND _c1 IS NOT NULL")
+    return spread(placed).mapInArrow(measure, "set_id string, center_index int, second boolean, distance double, n bigint")
+
+
 def closure_impact(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
     """Per center row, what its closure alone does: ``n_moved``, ``objective_before`` and ``objective_after``.
 
@@ -251,24 +295,14 @@ def closure_impact(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
     (z+1)-th largest distance to the nearest center of the set, with and without
     it.  One pass finds the two nearest centers of every point and set: without its
     center a point has the second distance, and all other points keep the first.
-    Of both, only the z+1 largest of each center can matter.
+    Of both, only the z+1 largest of each center can matter, and each task passes on no more.
     """
     if z < 0:
         raise ValueError(f"z must be at least 0, got {z}")
-    sets = centers.groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("center_index", "coords"))).alias("_centers"))
-    distances = F.transform("_centers", lambda c: euclidean_distance("coords", c["coords"], DEFAULT_DIM))
-    measured = spread(points.select("coords")).crossJoin(F.broadcast(sets)).select("set_id", "_centers", distances.alias("_all"))
-    first = (F.array_position("_all", F.array_min("_all")) - 1).cast("int")
-    placed = measured.withColumn("_at", first)
-    others = F.filter("_all", lambda d, i: i != F.col("_at"))
-    pairs = placed.select("set_id", F.get("_centers.center_index", F.col("_at")).alias("center_index"), F.inline(F.array(
-        F.struct(F.lit(False).alias("second"), F.array_min("_all").alias("distance")),
-        F.struct(F.lit(True).alias("second"), F.array_min(others).alias("distance")),
-    )))
-    pairs = write_table(pairs, new_output_path(points.sparkSession, "two-nearest"))
-    moved = pairs.where("NOT second").groupBy("set_id", "center_index").agg(F.count("*").alias("n_moved"))
+    pairs = write_table(_two_nearest_by_set(points, centers, z), new_output_path(points.sparkSession, "two-nearest"))
+    moved = pairs.groupBy("set_id", "center_index").agg(F.sum("n").alias("n_moved"))
     farthest = Window.partitionBy("set_id", "center_index", "second").orderBy(F.desc("distance"))
-    top = pairs.where("distance IS NOT NULL").withColumn("_rank", F.row_number().over(farthest)).where(F.col("_rank") <= z + 1).drop("_rank")
+    top = pairs.where("distance IS NOT NULL").drop("n").withColumn("_rank", F.row_number().over(farthest)).where(F.col("_rank") <= z + 1).drop("_rank")
     closed = centers.select("set_id", F.col("center_index").alias("closed"))
     kept = closed.join(top.withColumnRenamed("center_index", "_own"), "set_id").select("set_id", "closed", "distance", "second", (F.col("_own") == F.col("closed")).alias("own"))
     ways = kept.select("set_id", "closed", "distance", F.explode(F.array(

@@ -291,3 +291,35 @@ def ball_weights(coords: np.ndarray, weights: np.ndarray, centers: np.ndarray, r
                     inside = np.sqrt(apart) < r[which]
                     np.add.at(total, met[which[inside]], own[rows[inside]])
     return total
+
+
+# Distances that are measured in one step.
+STEP_DISTANCES = 4_000_000
+
+
+def two_nearest(coords: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every point its nearest center, the earlier one on ties, and the distances to the nearest two (infinite if there is no second)."""
+    apart = pair_distances(centers, coords)
+    every = np.arange(len(coords))
+    nearest = apart.argmin(axis=0)
+    first = apart[nearest, every]
+    apart[nearest, every] = np.inf
+    return nearest, first, apart.min(axis=0)
+
+
+class LargestByCenter:
+    """The ``n`` largest distances of every center, from distances that come in pieces."""
+
+    def __init__(self, n_centers: int, n: int):
+        self.n, self.least = n, np.full(n_centers, -1.0)
+        self.center, self.distance = np.zeros(0, np.int64), np.zeros(0)
+
+    def add(self, center: np.ndarray, distance: np.ndarray) -> None:
+        larger = distance > self.least[center]
+        center, distance = np.concatenate([self.center, center[larger]]), np.concatenate([self.distance, distance[larger]])
+        order = np.lexsort((-distance, center))
+        center, distance = center[order], distance[order]
+        rank = np.arange(len(center)) - np.searchsorted(center, center)
+        last = rank == self.n - 1
+        self.least[center[last]] = distance[last]
+        self.center, self.distance = center[rank < self.n], distance[rank < self.n]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from conftest import assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from larkspur.functions.distance import euclidean_distance
 from larkspur.operators import geometry
@@ -154,3 +155,12 @@ def test_many_centers(spark):
 def test_copied_points_are_not_broadcast(spark, join):
     points = pts(spark, [(0, 0), (0, 0.5), (3, 3)])
     assert "Broadcast" not in join(points, 1.0)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_closures_pass_on_only_the_largest_distances(spark):
+    points = spark.range(20_000).selectExpr("id AS point_id", "array(id % 997 / 7.0D, id % 101 / 3.0D) AS coords").repartition(2)
+    centers = spark.createDataFrame([("a", 0, [1.0, 2.0]), ("a", 1, [90.0, 9.0]), ("b", 0, [5.0, 5.0])], "set_id string, center_index int, coords array<double>")
+    rows = geometry._two_nearest_by_set(points, centers, 4)
+    counts = {r.set_id: r.n for r in rows.groupBy("set_id").agg(F.sum("n").alias("n")).collect()}
+    assert counts == {"a": 20_000, "b": 20_000}
+    assert rows.where("distance IS NOT NULL").count() <= 5 * 5 * rows.rdd.getNumPartitions()
