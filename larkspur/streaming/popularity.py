@@ -44,11 +44,19 @@ SALE_ROW_SCHEMA = T.StructType(
 )
 
 
-def read_sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Sale rows from the Parquet files of ``landing``, oldest files first."""
+#: Bytes of new files in one batch; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
+
+def read_sales_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Sale rows from the Parquet files of ``landing``, oldest files first.
+
+    Without ``files_per_batch`` a batch takes files up to ``BATCH_BYTES`` in total.
+    """
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     return (
         spark.readStream.schema(SALE_ROW_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+        .options(**batch_size, maxFileAge=ANY_AGE)
         .parquet(landing)
     )
 
@@ -68,7 +76,7 @@ def _popularity_stream(src: DataFrame, country: str, keys: tuple[str, ...]) -> D
 
 
 def streaming_product_popularity(
-    spark: SparkSession, landing: str, state_dir: str, country: str = "all", files_per_batch: int = 1
+    spark: SparkSession, landing: str, state_dir: str, country: str = "all", files_per_batch: int | None = None
 ) -> DataFrame:
     """``(product_id, popularity)`` kept current while sale rows arrive."""
     out = os.path.join(state_dir, "popularity")
