@@ -109,7 +109,7 @@ def streaming_popularity_by_country(
 
 def streaming_top_products(
     spark: SparkSession, landing: str, state_dir: str, h: int = 10, country: str = "all",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The current top ``h`` products, republished after every micro-batch.
 
